@@ -9,17 +9,22 @@ Nothing is executed until the caller acts on the returned DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cxlens import params
 from cxlens.functions.dates import days_back, month_start_months_back, months_back
 from cxlens.operators import delivery as delivery_ops
+from cxlens.operators import linking
 from cxlens.operators import orders as order_ops
 from cxlens.operators import refunds as refund_ops
 from cxlens.operators import risk as risk_ops
 from cxlens.operators import support as support_ops
-from cxlens.plans import csat, darkstore, delivery, ratings, refunds, risk, support
+from cxlens.plans import approx, csat, darkstore, delivery, genuine, ratings, refunds, risk, support
+from cxlens.session import state_folder
 from cxlens.sources import Tables
+from cxlens.streaming import feeds
 
 H, AS_OF = params.HOME, params.AS_OF
 
@@ -28,6 +33,16 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _state(spark: SparkSession, kind: str, name: str, root: str) -> str:
+    """Folder under the shared checkpoint root for one job's stored state.
+
+    Keyed by the source folder as well, so runs over different warehouses
+    never share a checkpoint or a stored table.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return state_folder(spark, kind, f"{name}-{tag}")
+
+
 # Orders and payments ------------------------------------------------------
 
 def valid_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +97,12 @@ def seamless_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     return delivery.seamless_rate_daily(_t(spark, root))
 
 
+def seamless_delivery_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refreshes the stored fact table in the shared checkpoint folder and returns it."""
+    target = _state(spark, "tables", "seamless_delivery", root)
+    return delivery.refresh_seamless_delivery(_t(spark, root), target)
+
+
 def cancellations_near_pickup(spark: SparkSession, root: str) -> DataFrame:
     return delivery.cancellations_near_pickup(_t(spark, root))
 
@@ -247,3 +268,54 @@ def customer_risk_features(spark: SparkSession, root: str) -> DataFrame:
 
 def flagged_customer_review(spark: SparkSession, root: str) -> DataFrame:
     return risk.flagged_customer_review(_t(spark, root))
+
+
+def linked_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    return linking.linked_account_groups(_t(spark, root)["customer_profiles"])
+
+
+def genuine_customer_model(spark: SparkSession, root: str) -> DataFrame:
+    return genuine.genuine_customer_model(_t(spark, root))
+
+
+# Approximate aggregates ---------------------------------------------------
+
+def approx_top_contact_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_contact_reasons(_t(spark, root))
+
+
+def approx_monthly_gross_orders(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_gross_orders(_t(spark, root))
+
+
+def approx_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_delay_percentiles(_t(spark, root))
+
+
+def approx_weekly_contacting_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_weekly_contacting_customers(_t(spark, root))
+
+
+# Streams ------------------------------------------------------------------
+# Each job processes what has arrived since its last run (checkpointed in
+# the shared folder) and returns the feed's current result.
+
+def rating_comments_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.run_rating_comments(spark, root, _state(spark, "streams", "rating_comments", root))
+
+
+def contact_latency_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.run_contact_latency(spark, root, _state(spark, "streams", "contact_latency", root))
+
+
+def red_flag_claims_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.run_red_flag_claims(spark, root, _state(spark, "streams", "red_flag_claims", root))
+
+
+def late_leg_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.run_late_leg_alerts(spark, root, _state(spark, "streams", "late_leg_alerts", root))
+
+
+def hourly_contact_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.run_hourly_contact_counts(spark, root,
+                                           _state(spark, "streams", "hourly_contact_counts", root))
