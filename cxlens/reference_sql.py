@@ -1,8 +1,10 @@
 """Independent SQL statements of what selected reports return.
 
 Each ``<query>.sql`` file sits beside the code of its query (in
-``cxlens/plans`` or ``cxlens/operators``) and is written for DuckDB over the
-same tables, registered as views under their table names, with the
+``cxlens/plans``, ``cxlens/operators`` or ``cxlens/streaming``) and is written
+for DuckDB over the
+same tables, registered as views under their table names (for a stream,
+what its result is once every file has arrived), with the
 report's default parameters as literals.  They serve as cross-checks of
 the Spark plans in the test suite.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("cxlens.plans", "cxlens.operators")
+_PACKAGES = ("cxlens.plans", "cxlens.operators", "cxlens.streaming")
 
 
 def available() -> list[str]:

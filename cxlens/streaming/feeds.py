@@ -128,9 +128,12 @@ def run_late_leg_alerts(spark: SparkSession, root: str, location: str, minutes:
 
 
 def run_contact_latency(spark: SparkSession, root: str, location: str, entity: str = params.HOME,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        order_facts: DataFrame | None = None) -> DataFrame:
+    """Contacts of ``root`` as a stream against ``order_facts`` (default: that of ``root``)."""
     stream = read_stream(spark, root, "contacts", SCHEMAS["contacts"], max_files_per_trigger)
-    feed = contact_latency_feed(stream, Tables(spark, root)["order_facts"], entity)
+    orders = order_facts if order_facts is not None else Tables(spark, root)["order_facts"]
+    feed = contact_latency_feed(stream, orders, entity)
     run_upsert(feed, _sink(location), _checkpoint(location))
     return read_upserts(spark, _sink(location), feed.schema, LATENCY_KEYS)
 
