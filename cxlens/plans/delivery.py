@@ -79,7 +79,12 @@ def _seamless_rows(t: Tables, entity: str, entities, group: str, cutoff: dt.date
     markets = t.lookup("markets")
     countries = (markets.where(F.col("management_entity") == F.lit(group))
                  .select("global_entity_id", F.col("name").alias("country")))
-    thresholds = F.broadcast(country_thresholds(markets))
+    # Both frames derive from the markets lookup and have at most one row
+    # per market, so they are broadcast exactly when the lookup passed its
+    # row bound.
+    small = F.broadcast if t.fits_broadcast("markets") else (lambda df: df)
+    countries = small(countries)
+    thresholds = small(country_thresholds(markets))
 
     basket = (F.col("global_entity_id") == F.lit(entity)) & (F.size(recent_basket_updates(window_start)) > 0)
     orders = first_order_flags(
@@ -97,7 +102,7 @@ def _seamless_rows(t: Tables, entity: str, entities, group: str, cutoff: dt.date
         "global_entity_id", "order_code", F.col("is_stacked_order"))
 
     key = ["global_entity_id", "order_code"]
-    j = (legs.join(F.broadcast(countries), "global_entity_id")
+    j = (legs.join(countries, "global_entity_id")
          .join(thresholds, "country_code", "left")
          .join(orders, key)
          .join(touched, key, "left")

@@ -28,6 +28,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._small: dict[str, bool] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -51,10 +52,14 @@ class Tables:
         to a shuffle join instead of shipping a large table to every task.
         """
         df = self[name]
-        limit = LOOKUP_ROW_LIMITS.get(name)
-        if limit is not None and df.limit(limit + 1).count() <= limit:
-            return F.broadcast(df)
-        return df
+        return F.broadcast(df) if self.fits_broadcast(name) else df
+
+    def fits_broadcast(self, name: str) -> bool:
+        """Whether lookup ``name`` has a row bound and stays within it (checked once)."""
+        if name not in self._small:
+            limit = LOOKUP_ROW_LIMITS.get(name)
+            self._small[name] = limit is not None and self[name].limit(limit + 1).count() <= limit
+        return self._small[name]
 
 
 def as_date(value: dt.date | str) -> dt.date:
