@@ -144,7 +144,7 @@ def seamless_delivery(t: Tables, entity: str = params.HOME,
                       entities=(params.HOME, params.SISTER), group: str = params.MANAGEMENT_GROUP,
                       as_of: dt.date = params.AS_OF, months: int = 6, late_minutes: float = 5,
                       early_minutes: float = 15, long_dt_minutes: float = 40,
-                      sort: bool = True) -> DataFrame:
+                      sort: bool = False) -> DataFrame:
     """Order-level delivery-quality fact table with seven seamlessness flags.
 
     Covers the logistics orders of the home and sister markets since the
@@ -157,6 +157,10 @@ def seamless_delivery(t: Tables, entity: str = params.HOME,
     or was a short-distance, non-pre-order delivery over
     ``long_dt_minutes``.  Unknown conditions count as false.  Support and
     basket flags exist for the home market only.
+
+    ``sort=True`` returns the rows by order uuid, descending, for a reader
+    who pages through the table.  That is a range shuffle of the whole
+    table, so it is off by default; a stored fact table needs no row order.
     """
     cutoff = month_start_months_back(as_of, months)
     rows = _seamless_rows(t, entity, entities, group, cutoff, late_minutes, early_minutes,
@@ -172,7 +176,7 @@ def seamless_rate_daily(t: Tables, entity: str = params.HOME,
     Rows of the fact table are first reduced to one per order (seamless
     only if every leg row is), dated by its earliest local drop-off date.
     """
-    facts = seamless_delivery(t, entity, entities, group, as_of, months, sort=False)
+    facts = seamless_delivery(t, entity, entities, group, as_of, months)
     per_order = (facts.groupBy("global_entity_id", "order_code")
                  .agg(F.min("ordered_at_date_local").alias("date"),
                       F.first("vertical_type").alias("vertical_type"),

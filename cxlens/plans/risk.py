@@ -6,6 +6,12 @@ aggregated, so the work follows the cohort, not the whole history.  One
 row per reviewed (claim date, order, customer); customer features are
 joined on the customer alone after they are reduced to one row per
 customer, so a customer with several flagged orders does not multiply.
+
+The week's red-flag claims and the claimants' profile rows are each
+computed once and checkpointed to the shared checkpoint folder.  Every
+later step reads those two small stored frames, so the claim and profile
+tables are scanned once instead of once per feature, and a lost executor
+does not re-run the scans.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ from cxlens.functions.dates import days_back
 from cxlens.operators.risk import (customer_contact_details, customer_risk_features,
                                    order_basket_values, red_flag_claims)
 from cxlens.plans.csat import order_csat_comments
+from cxlens.session import checkpoint_root
 from cxlens.sources import Tables
 
 
@@ -28,9 +35,16 @@ def flagged_customer_review(t: Tables, entity: str = params.HOME, as_of: dt.date
     """Recently red-flagged labelled customers with their order, refund, contact and link history."""
     start = days_back(as_of, days)
     history_start = days_back(as_of, history_days)
+    checkpoint_root(t.spark)
     claims = (red_flag_claims(t["claim_intents"], entity, start)
-              .select("created_date_localtime", "order_id", "customer_id").distinct())
-    profiles = t["customer_profiles"].where(F.col("global_entity_id") == F.lit(entity))
+              .select("created_date_localtime", "order_id", "customer_id").distinct()
+              .checkpoint())
+    claimants = claims.select(F.col("customer_id").alias("code")).distinct()
+    profiles = (t["customer_profiles"].where(F.col("global_entity_id") == F.lit(entity))
+                .join(claimants, "code", "left_semi")
+                .select("global_entity_id", "code", "name", "mobile_country_code", "mobile_number",
+                        "is_labelled", "snapshots")
+                .checkpoint())
     labelled = (profiles.where(F.col("is_labelled")).select(F.col("code").alias("customer_id")).distinct())
     cohort = claims.join(labelled, "customer_id", "left_semi")
     customers = cohort.select(F.col("customer_id").alias("customer_code")).distinct()
