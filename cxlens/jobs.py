@@ -150,6 +150,14 @@ def contact_reason_counts_daily(spark: SparkSession, root: str) -> DataFrame:
 
 # Ratings and surveys ------------------------------------------------------
 
+def weekly_contact_rate(spark: SparkSession, root: str) -> DataFrame:
+    return support.weekly_contact_rate(_t(spark, root))
+
+
+def lateness_contact_rate(spark: SparkSession, root: str) -> DataFrame:
+    return support.lateness_contact_rate(_t(spark, root))
+
+
 def recent_rating_comments(spark: SparkSession, root: str) -> DataFrame:
     return ratings.recent_rating_comments(_t(spark, root))
 

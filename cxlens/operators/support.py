@@ -25,6 +25,27 @@ def customer_contacts(contacts: DataFrame, entity: str | None = None,
     return contacts.where(pred)
 
 
+def is_customer_stakeholder(col: str = "stakeholder") -> Column:
+    """The contact was raised by the customer, in any case and with stray spaces.
+
+    Matches 'Customer', 'customer' and 'CUSTOMER ', not 'Customer Care'.
+    """
+    return F.lower(F.trim(F.col(col))) == F.lit("customer")
+
+
+def contacted_orders(contacts: DataFrame) -> DataFrame:
+    """Per (market, order code): the distinct customer contacts on that order.
+
+    Contacts without an order are general questions and are left out.  The
+    distinct count runs in two partial phases (order and contact, then
+    order), so an order with very many contacts is reduced on the map side.
+    """
+    return (contacts
+            .where(is_customer_stakeholder() & F.col("order_id").isNotNull())
+            .groupBy("global_entity_id", F.col("order_id").alias("order_code"))
+            .agg(F.count_distinct("contact_id").alias("contacts")))
+
+
 def support_touched_orders(contacts: DataFrame, platform_orders: DataFrame,
                            entity: str, cutoff: dt.date) -> DataFrame:
     """Distinct (market, order) with a customer contact or a self-service session.

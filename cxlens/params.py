@@ -90,3 +90,7 @@ LATENCY_BUCKETS = (
     (86400, "12hr - 24hr"),
 )
 LATENCY_OVERFLOW = "> 24hr"
+
+# Upper bounds, in minutes past the promise, of the lateness bands of the
+# contact-rate report; each band includes its upper bound.
+LATENESS_BANDS = (10, 20, 40)

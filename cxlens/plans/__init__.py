@@ -3,12 +3,15 @@
 * ``refunds``   -- refund bands, undelivered refunds, cost per order, ratios.
 * ``delivery``  -- seamless-delivery fact table, near-pickup cancellations,
   late retail orders, campaign delay refunds.
-* ``support``   -- contact-latency histogram, unreachable customers, daily counts.
+* ``support``   -- contact-latency histogram, unreachable customers, daily counts,
+  weekly and lateness-band contact rates.
 * ``ratings``   -- recent rating comments, vendor summaries.
 * ``csat``      -- survey scores beside claim status, order comments.
 * ``darkstore`` -- dark-store order dossier.
 * ``risk``      -- fraud false-positive review sheet.
 * ``approx``    -- sketch-based aggregates for large ranges.
-* ``linked``    -- customer groups linked through a shared phone number.
-* ``model``     -- genuine-customer scoring model.
+* ``genuine``   -- genuine-customer scoring model.
+
+Customer groups linked through a shared phone number are built by
+``cxlens.operators.linking``.
 """

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from cxlens import params
 from cxlens.functions.dates import days_back
 from cxlens.operators.risk import customer_risk_features, red_flag_test
+from cxlens.session import checkpoint_root
 from cxlens.sources import Tables
 
 log = logging.getLogger(__name__)
@@ -106,7 +107,11 @@ def holdout_flag(seed: int, share: float = 0.2):
 def train_genuine_model(t: Tables, entity: str = params.HOME, as_of: dt.date = params.AS_OF,
                         seed: int = 42, reg_param: float = 0.05) -> GenuineModel:
     """Fit on four fifths of the labelled customers, evaluate on the rest, score all."""
-    features = genuine_features(t, entity, as_of).cache()
+    # The features feed the fit (many passes), the held-out check and the
+    # scoring; a checkpoint in the shared folder computes the history
+    # aggregates once and keeps a lost executor from recomputing them.
+    checkpoint_root(t.spark)
+    features = genuine_features(t, entity, as_of).checkpoint()
     labelled = (features.where(F.col("is_labelled") & F.col("is_genuine").isNotNull())
                 .withColumn("label", F.col("is_genuine").cast("double"))
                 .withColumn("_holdout", holdout_flag(seed)))

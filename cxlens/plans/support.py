@@ -1,16 +1,18 @@
-"""Support-contact reports: latency histogram, reachability, daily counts."""
+"""Support-contact reports: latency histogram, reachability, daily counts, contact rates."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cxlens import params
-from cxlens.functions import iso_week, seconds_between, utc_wall_clock
+from cxlens.functions import iso_week, safe_ratio, seconds_between, utc_wall_clock, week_start
 from cxlens.functions.dates import days_back
-from cxlens.operators.support import customer_contacts, latency_bucket, latency_bucket_rank
+from cxlens.operators.delivery import order_timings
+from cxlens.operators.support import (contacted_orders, customer_contacts, latency_bucket,
+                                      latency_bucket_rank)
 from cxlens.sources import Tables
 
 
@@ -68,3 +70,74 @@ def contact_reason_counts_daily(t: Tables) -> DataFrame:
             .groupBy("global_entity_id", "created_date",
                      F.lower(F.trim(F.col("stakeholder"))).alias("stakeholder"), "contact_reason_l3")
             .agg(F.count_distinct("contact_id").alias("contacts"), F.count("*").alias("rows")))
+
+
+def weekly_contact_rate(t: Tables) -> DataFrame:
+    """Customer contact rate per market, ISO week of the local order date and vertical group.
+
+    ``valid_orders`` counts the valid platform orders, ``contacted_orders``
+    those with at least one customer contact, ``contacts`` the distinct
+    customer contacts on them; ``contact_rate`` is contacted over valid
+    orders.  Contacts are reduced to one row per order before the keyed
+    join, and the counts are partially aggregated before the final small
+    shuffle.
+    """
+    orders = (t["platform_orders"].where(F.col("is_valid_order"))
+              .select("global_entity_id", F.col("code").alias("order_code"),
+                      week_start("ordered_at_date_local").alias("week_start"),
+                      F.col("business_type_apac").alias("vertical_group")))
+    j = orders.join(contacted_orders(t["contacts"]), ["global_entity_id", "order_code"], "left")
+    return (j.groupBy("global_entity_id", "week_start", "vertical_group")
+            .agg(F.count("*").alias("valid_orders"),
+                 F.count("contacts").alias("contacted_orders"),
+                 F.coalesce(F.sum("contacts"), F.lit(0)).alias("contacts"))
+            .select("global_entity_id", "week_start", "vertical_group", "valid_orders",
+                    "contacted_orders", "contacts",
+                    safe_ratio(F.col("contacted_orders"), F.col("valid_orders")).alias("contact_rate")))
+
+
+def lateness_band(minutes: str | Column, bounds=params.LATENESS_BANDS) -> Column:
+    """Band of an order's minutes past its promise; each band includes its upper bound.
+
+    At or before the promise is 'on time'; past the last bound is
+    'over <bound>'; an order without timings is 'unknown'.
+    """
+    m = F.col(minutes) if isinstance(minutes, str) else minutes
+    expr = F.when(m.isNull(), F.lit("unknown")).when(m <= F.lit(0), F.lit("on time"))
+    lower = 0
+    for upper in bounds:
+        expr = expr.when(m <= F.lit(upper), F.lit(f"{lower}-{upper}"))
+        lower = upper
+    return expr.otherwise(F.lit(f"over {lower}"))
+
+
+def lateness_band_rank(label: str | Column, bounds=params.LATENESS_BANDS) -> Column:
+    """Position of a lateness band label: on time first, unknown last."""
+    c = F.col(label) if isinstance(label, str) else label
+    labels = ["on time"] + [f"{lo}-{hi}" for lo, hi in zip((0, *bounds), bounds)] + [f"over {bounds[-1]}"]
+    expr = F.when(c == F.lit("unknown"), F.lit(len(labels) + 1))
+    for i, name in enumerate(labels, start=1):
+        expr = expr.when(c == F.lit(name), F.lit(i))
+    return expr
+
+
+def lateness_contact_rate(t: Tables) -> DataFrame:
+    """Share of completed deliveries that drew a customer contact, per market and lateness band.
+
+    Lateness is the order's actual minus promised delivery time.  An order
+    counts once per market and band; ``contact_rate`` is contacted over
+    completed orders.
+    """
+    timings = (order_timings(t["logistics_orders"].where(F.col("order_status") == F.lit("completed")))
+               .select("global_entity_id", F.col("platform_order_code").alias("order_code"),
+                       lateness_band("dt_from_pdt").alias("lateness_band"))
+               .distinct())
+    contacted = contacted_orders(t["contacts"]).select("global_entity_id", "order_code",
+                                                       F.lit(True).alias("_contacted"))
+    j = timings.join(contacted, ["global_entity_id", "order_code"], "left")
+    return (j.groupBy("global_entity_id", "lateness_band")
+            .agg(F.count("*").alias("orders"), F.count("_contacted").alias("contacted_orders"))
+            .select("global_entity_id", "lateness_band",
+                    lateness_band_rank("lateness_band").alias("band_rank"), "orders",
+                    "contacted_orders",
+                    safe_ratio(F.col("contacted_orders"), F.col("orders")).alias("contact_rate")))
