@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,23 +200,31 @@ def refresh_seamless_delivery(t: Tables, target: str, entity: str = params.HOME,
     overwritten with fresh rows (dynamic partition overwrite); partitions
     before the cutoff are left untouched.  An absent table is first built
     from the whole history.  Returns the stored table.
+
+    The rows are rebalanced on the partition date before the write: adaptive
+    execution groups each date into few tasks, splits a date that holds a
+    large share of the rows into advisory-size pieces and merges small
+    ones, so each date gets a handful of evenly sized files instead of one
+    file per task.
     """
     spark = t.spark
     cutoff = month_start_months_back(as_of, months)
     exists = _table_exists(spark, target)
     rows = _seamless_rows(t, entity, entities, group, None if not exists else cutoff, 5, 15, 40,
                           extra=("created_date",))
-    writer = rows.write.partitionBy("created_date").option("partitionOverwriteMode", "dynamic")
+    writer = rows.hint("rebalance", "created_date").write.partitionBy("created_date").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def _table_exists(spark, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def cancellations_near_pickup(t: Tables, entity: str = params.HOME, zone: str = params.HOME_ZONE,

@@ -41,27 +41,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
     Read from ``spark.checkpoint.dir`` (the folder the cluster shares with
-    every executor).  Only a local-mode session without that setting gets a
-    fresh folder of its own, which is then registered on the session.
+    every executor), which is also registered as the context's checkpoint
+    folder for ``DataFrame.checkpoint()``.  Only a local-mode session
+    without that setting gets a fresh folder of its own.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    if conf_dir:
+    if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors before running stateful jobs")
+        conf_dir = tempfile.mkdtemp(prefix="cxlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", conf_dir)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir() or conf_dir
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors before running stateful jobs")
-    path = tempfile.mkdtemp(prefix="cxlens-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    return conf_dir
 
 
 def state_folder(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the checkpoint root for one job's state."""
+    """A sub-folder of the checkpoint root for one job's state.
+
+    It lies under the configured folder itself, not under the per-context
+    folder that ``DataFrame.checkpoint()`` writes to, so stored tables and
+    stream checkpoints outlive the session and the next run resumes them.
+    """
     root = checkpoint_root(spark)
     return os.path.join(root, *parts) if "://" not in root else "/".join([root.rstrip("/"), *parts])
