@@ -208,6 +208,14 @@ def monthly_gross_orders(spark: SparkSession, root: str) -> DataFrame:
     return refunds.monthly_gross_orders(_t(spark, root))
 
 
+def vendor_refund_rate(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.vendor_refund_rate(_t(spark, root))
+
+
+def refund_reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.refund_reason_mix(_t(spark, root))
+
+
 def compensation_categories(spark: SparkSession, root: str) -> DataFrame:
     return refunds.compensation_categories(_t(spark, root))
 

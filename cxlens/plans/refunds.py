@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cxlens import params
-from cxlens.functions import MONEY, iso_week, money_sum, month_name, round_half_away, safe_ratio
+from cxlens.functions import MONEY, iso_week, money_sum, month_name, month_start, round_half_away, safe_ratio
 from cxlens.functions.dates import days_back
 from cxlens.operators.orders import is_valid_order, payment_class_by_title
 from cxlens.operators.refunds import experiment_category, refund_percentage, refund_ratio, refunds_only
-from cxlens.operators.support import customer_contacts
+from cxlens.operators.support import customer_contacts, is_customer_stakeholder
 from cxlens.sources import Tables, between_dates
 
 
@@ -199,3 +199,70 @@ def refund_shares(t: Tables) -> DataFrame:
     """Each refund as a share of its order's value (see ``operators.refunds``)."""
     from cxlens.operators.refunds import refund_shares as shares
     return shares(t["refund_events"], t["order_facts"])
+
+
+def vendor_refund_rate(t: Tables, entity: str = params.HOME, start: dt.date | None = None,
+                       end: dt.date | None = None) -> DataFrame:
+    """Refunded orders per valid order for each vendor, with the refunded value.
+
+    Covers every valid order of the order facts (optionally those placed
+    from ``start`` to ``end``).  Refund events are first reduced to one row
+    per order (their exact money sum), then joined on the order code, so
+    the join is keyed on orders, not on vendors; a vendor holding a large
+    share of all orders only meets partially aggregated counts.
+    """
+    pred = is_valid_order() & F.col("vendor_code").isNotNull()
+    if start is not None:
+        pred = pred & (F.col("order_date") >= F.lit(start))
+    if end is not None:
+        pred = pred & (F.col("order_date") <= F.lit(end))
+    orders = (t["order_facts"].where(pred)
+              .select("vendor_code", "vendor_name", "order_code").distinct())
+    refunded = (refunds_only(t["refund_events"])
+                .where((F.col("global_entity_id") == F.lit(entity)) & F.col("order_code").isNotNull())
+                .groupBy("order_code").agg(money_sum("refund_value_local").alias("refund_value")))
+    per_order = (orders.groupBy("vendor_code", "order_code")
+                 .agg(F.max("vendor_name").alias("vendor_name"))
+                 .join(refunded, "order_code", "left"))
+    return (per_order.groupBy("vendor_code")
+            .agg(F.max("vendor_name").alias("vendor_name"),
+                 F.count("*").alias("valid_orders"),
+                 F.count("refund_value").alias("refunded_orders"),
+                 F.coalesce(money_sum("refund_value"), F.lit(0.0)).alias("refund_value"))
+            .select("vendor_code", "vendor_name", "valid_orders", "refunded_orders", "refund_value",
+                    safe_ratio(F.col("refunded_orders"), F.col("valid_orders")).alias("refund_rate")))
+
+
+def first_contact_reasons(contacts: DataFrame) -> DataFrame:
+    """Per (market, order): the reason of its earliest customer contact.
+
+    Earliest by creation time, then contact id.  A minimum over a struct is
+    a partial aggregate, so the shuffle carries one row per order and map
+    task however many contacts an order drew.
+    """
+    first = F.min(F.struct("creation_timestamp", "contact_id", "contact_reason_l3"))
+    return (contacts.where(is_customer_stakeholder() & F.col("order_id").isNotNull())
+            .groupBy("global_entity_id", F.col("order_id").alias("order_code"))
+            .agg(first.alias("_f"))
+            .select("global_entity_id", "order_code", F.col("_f.contact_reason_l3").alias("contact_reason")))
+
+
+def refund_reason_mix(t: Tables) -> DataFrame:
+    """Refund value and refunded orders per market, month and contact reason.
+
+    An order's refunds are summed per market and month of the refund, and
+    the order is labelled with the reason of its earliest customer contact
+    (NULL when it drew none).  ``value_share`` is the reason's part of the
+    market's refund value in that month.  The share is a window over the
+    grouped result, which holds one row per market, month and reason.
+    """
+    per_order = (refunds_only(t["refund_events"])
+                 .where(F.col("order_code").isNotNull())
+                 .groupBy("global_entity_id", month_start("created_date").alias("month_start"), "order_code")
+                 .agg(money_sum("refund_value_local").alias("refund_value")))
+    labelled = per_order.join(first_contact_reasons(t["contacts"]), ["global_entity_id", "order_code"], "left")
+    mix = (labelled.groupBy("global_entity_id", "month_start", "contact_reason")
+           .agg(F.count("*").alias("refunded_orders"), money_sum("refund_value").alias("refund_value")))
+    month = Window.partitionBy("global_entity_id", "month_start")
+    return mix.select("global_entity_id", "month_start", "contact_reason", "refunded_orders", "refund_value",
+                      safe_ratio(F.col("refund_value"), F.sum("refund_value").over(month)).alias("value_share"))
