@@ -103,6 +103,10 @@ def seamless_delivery_refresh(spark: SparkSession, root: str) -> DataFrame:
     return delivery.refresh_seamless_delivery(_t(spark, root), target)
 
 
+def zone_hour_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.zone_hour_delay_profile(_t(spark, root))
+
+
 def cancellations_near_pickup(spark: SparkSession, root: str) -> DataFrame:
     return delivery.cancellations_near_pickup(_t(spark, root))
 

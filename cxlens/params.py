@@ -94,3 +94,7 @@ LATENCY_OVERFLOW = "> 24hr"
 # Upper bounds, in minutes past the promise, of the lateness bands of the
 # contact-rate report; each band includes its upper bound.
 LATENESS_BANDS = (10, 20, 40)
+
+# Lateness thresholds, in minutes past the promise, of the zone and hour
+# delay profile; a leg counts when strictly above a threshold.
+LATE_LEG_THRESHOLDS = (20, 40)

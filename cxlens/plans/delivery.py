@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cxlens import params
-from cxlens.functions import flag, minutes_between, wall_clock
+from cxlens.functions import flag, minutes_between, safe_ratio, wall_clock
 from cxlens.functions.dates import days_back, month_start_months_back, months_back
 from cxlens.operators.delivery import (any_leg_late, country_thresholds, distance_class,
                                        indexed_legs, leg_delay_minutes, order_timing_columns,
@@ -324,3 +324,29 @@ def campaign_delay_refunds(t: Tables, entity: str = params.HOME,
             .select("order_date", "order_code", "status_name", "payment_type_title", "business_type_apac",
                     "dt", "pdt", "delay_in_min", "contact_reason_l3", "refund_amount_local")
             .distinct())
+
+
+def zone_hour_delay_profile(t: Tables, thresholds=params.LATE_LEG_THRESHOLDS) -> DataFrame:
+    """Share of primary legs past each lateness threshold, per market, zone and local hour.
+
+    The hour is that of the order's creation on the market's local clock;
+    a leg's lateness is its delivery time against the order's promise, in
+    minutes, and counts when strictly above the threshold.  Legs without
+    a known lateness are left out.  Counts are partially aggregated before
+    the shuffle, so a busy zone and hour costs one row per map task.
+    """
+    legs = (t["logistics_orders"]
+            .select(F.col("entity.id").alias("global_entity_id"), "zone_id",
+                    F.hour(wall_clock(F.col("created_at"), F.col("timezone"))).alias("local_hour"),
+                    F.col("timings.promised_delivery_time").alias("_promised"),
+                    F.explode(primary_legs()).alias("_l")))
+    delay = leg_delay_minutes(F.col("_l.leg.timings.actual_delivery_time"), F.col("_promised"))
+    timed = legs.select("global_entity_id", "zone_id", "local_hour", delay.alias("_delay")).where(
+        F.col("_delay").isNotNull())
+    counts = [F.count(F.when(F.col("_delay") > F.lit(m), True)).alias(f"legs_over_{m}") for m in thresholds]
+    grouped = timed.groupBy("global_entity_id", "zone_id", "local_hour").agg(
+        F.count("*").alias("primary_legs"), *counts)
+    shares = [safe_ratio(F.col(f"legs_over_{m}"), F.col("primary_legs")).alias(f"share_over_{m}")
+              for m in thresholds]
+    return grouped.select("global_entity_id", "zone_id", "local_hour", "primary_legs",
+                          *[f"legs_over_{m}" for m in thresholds], *shares)
