@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from cxlens.sources.tables import table_path
 
@@ -43,6 +43,11 @@ def stream_path(root: str, name: str) -> str:
     return f"{folder}/{{{leaf}}}"
 
 
+def _no_output_yet(error: AnalysisException) -> bool:
+    """The sink folder is missing or holds no data files yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_stream(spark: SparkSession, root: str, name: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a stream of its Parquet files, with an explicit schema."""
@@ -68,7 +73,9 @@ def read_append(spark: SparkSession, sink: str, schema) -> DataFrame:
     """Rows committed to an append sink (empty before the first batch)."""
     try:
         return spark.read.schema(schema).parquet(sink)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not _no_output_yet(e):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -93,7 +100,9 @@ def read_upserts(spark: SparkSession, sink: str, schema, keys: Sequence[str]) ->
     """Current value per key of an upsert log: the row of the latest batch."""
     try:
         log = spark.read.parquet(sink)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not _no_output_yet(e):
+            raise
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
