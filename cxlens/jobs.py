@@ -178,6 +178,10 @@ def csat_claim_status_comparison(spark: SparkSession, root: str) -> DataFrame:
     return csat.csat_claim_status_comparison(_t(spark, root))
 
 
+def vendor_lateness_csat(spark: SparkSession, root: str) -> DataFrame:
+    return csat.vendor_lateness_csat(_t(spark, root))
+
+
 def order_csat_comments(spark: SparkSession, root: str) -> DataFrame:
     return csat.order_csat_comments(_t(spark, root)["csat_responses"], H, days_back(AS_OF, 7))
 
