@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cxlens import params
@@ -20,7 +20,7 @@ from cxlens.functions import flag, minutes_between, safe_ratio, wall_clock
 from cxlens.functions.dates import days_back, month_start_months_back, months_back
 from cxlens.operators.delivery import (any_leg_late, country_thresholds, distance_class,
                                        indexed_legs, leg_delay_minutes, order_timing_columns,
-                                       primary_legs, stacked_orders)
+                                       primary_legs)
 from cxlens.operators.orders import business_type_group, payment_class_by_code, vertical_group
 from cxlens.operators.risk import first_claim_status
 from cxlens.operators.support import (customer_contacts, recent_basket_updates,
@@ -99,15 +99,16 @@ def _seamless_rows(t: Tables, entity: str, entities, group: str, cutoff: dt.date
 
     touched = (support_touched_orders(t["contacts"], t["platform_orders"], entity, window_start)
                .withColumn("_touched", F.lit(True)))
-    stacked = stacked_orders(lo_all, ents, window_start).select(
-        "global_entity_id", "order_code", F.col("is_stacked_order"))
-
+    # Stacked deliveries summed over the order's primary legs.  A window over
+    # the legs already read, partitioned by the order key, replaces a second
+    # scan and aggregate of the logistics table; its hash partitioning is
+    # the one the joins on that key below need, so it adds no shuffle.
     key = ["global_entity_id", "order_code"]
+    legs = legs.withColumn("_stacked", F.sum("_l.leg.stacked_deliveries").over(Window.partitionBy(*key)))
     j = (legs.join(countries, "global_entity_id")
          .join(thresholds, "country_code", "left")
          .join(orders, key)
-         .join(touched, key, "left")
-         .join(stacked, key, "left"))
+         .join(touched, key, "left"))
 
     tz = F.col("timezone")
     local = F.coalesce(wall_clock(F.col("_l.leg.rider_dropped_off_at"), tz), wall_clock(F.col("created_at"), tz))
@@ -128,7 +129,7 @@ def _seamless_rows(t: Tables, entity: str, entities, group: str, cutoff: dt.date
         F.coalesce(F.col("business_type_apac"), F.lit("NULL")).alias("vertical_type"),
         payment_class_by_code(F.col("_code_type")).alias("payment_type_code_type"),
         distance_class(dist, F.col("distance_threshold_km")).alias("delivery_distance"),
-        flag(F.col("is_stacked_order")).alias("is_stacked_order"),
+        flag(F.col("_stacked") > F.lit(0)).alias("is_stacked_order"),
         F.col("is_gross_order"), F.col("is_valid_order"), F.col("is_subscriber_order"),
         F.col("is_subscription_benefit_order"), F.col("is_corporate_order"),
         dist.alias("delivery_distance_in_meters"), *order_timing_columns(),
