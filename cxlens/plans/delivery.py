@@ -177,12 +177,13 @@ def seamless_rate_daily(t: Tables, entity: str = params.HOME,
 
     Rows of the fact table are first reduced to one per order (seamless
     only if every leg row is), dated by its earliest local drop-off date.
+    Vertical and payment class are order-level, the same on every leg row.
     """
     facts = seamless_delivery(t, entity, entities, group, as_of, months)
     per_order = (facts.groupBy("global_entity_id", "order_code")
                  .agg(F.min("ordered_at_date_local").alias("date"),
-                      F.first("vertical_type").alias("vertical_type"),
-                      F.first("payment_type_code_type").alias("payment_type_code_type"),
+                      F.max("vertical_type").alias("vertical_type"),
+                      F.max("payment_type_code_type").alias("payment_type_code_type"),
                       F.bool_and("is_seamless_order").alias("seamless")))
     return (per_order.groupBy("global_entity_id", "date", "vertical_type", "payment_type_code_type")
             .agg(F.count("*").alias("orders"),
