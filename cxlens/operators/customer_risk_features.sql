@@ -13,12 +13,13 @@ WITH cust AS (
            / nullif(count(gmv_gross_local), 0) AS avg_gmv
   FROM v GROUP BY customer_code
 ), l AS (
-  SELECT DISTINCT ON (code) code AS customer_code,
-         list_filter(snapshots, lambda s: s.snapshot_date_utc = DATE '2024-03-12')[1].associated_customer_count
+  SELECT code AS customer_code,
+         max(list_filter(snapshots, lambda s: s.snapshot_date_utc = DATE '2024-03-12')[1].associated_customer_count)
            AS associated_customer_count
   FROM customer_profiles
   WHERE global_entity_id = 'HOME_BD'
     AND len(list_filter(snapshots, lambda s: s.snapshot_date_utc = DATE '2024-03-12')) > 0
+  GROUP BY code
 ), r AS (
   SELECT customer_code, count(DISTINCT order_code) AS refunded FROM refund_events
   WHERE global_entity_id = 'HOME_BD' AND order_date_local >= DATE '2023-09-17' AND customer_code IS NOT NULL

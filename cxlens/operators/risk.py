@@ -79,16 +79,22 @@ def snapshot_on(snapshots: str | Column, day: dt.date) -> Column:
     return F.try_element_at(F.filter(s, lambda x: x["snapshot_date_utc"] == F.lit(day)), F.lit(1))
 
 
+def linked_account_count(snapshots: str, day: dt.date) -> Column:
+    """Aggregate: the largest associated-account count of the day's snapshot over a customer's rows.
+
+    NULL when no row of the customer holds a snapshot of that day; several
+    profile rows of one customer resolve to one value, whatever their order.
+    """
+    return F.max(snapshot_on(snapshots, day)["associated_customer_count"])
+
+
 def customer_linked_accounts(customer_profiles: DataFrame, entity: str, day: dt.date) -> DataFrame:
     """Associated-account count from one snapshot day; absent without that day."""
     snap = snapshot_on("snapshots", day)
     return (customer_profiles
-            .where(F.col("global_entity_id") == F.lit(entity))
-            .select(F.col("code").alias("customer_code"), snap.alias("_s"))
-            .where(F.col("_s").isNotNull())
-            .select("customer_code",
-                    F.col("_s.associated_customer_count").alias("associated_customer_count"))
-            .dropDuplicates(["customer_code"]))
+            .where((F.col("global_entity_id") == F.lit(entity)) & snap.isNotNull())
+            .groupBy(F.col("code").alias("customer_code"))
+            .agg(linked_account_count("snapshots", day).alias("associated_customer_count")))
 
 
 def customer_refunded_orders(refund_events: DataFrame, entity: str, start: dt.date) -> DataFrame:
@@ -153,17 +159,18 @@ def customer_risk_features(customer_profiles: DataFrame, order_facts: DataFrame,
     """One row per market customer with the review sheet's history features.
 
     All feature tables are keyed on the customer code; the left joins run
-    on that one key, so Spark can reuse a single hash partitioning.
+    on that one key, so Spark can reuse a single hash partitioning.  The
+    customer list and the linked-account count come from one aggregate
+    over the profiles, so that table is read once.
     """
     customers = (customer_profiles.where(F.col("global_entity_id") == F.lit(entity))
-                 .select(F.col("code").alias("customer_code")).distinct())
+                 .groupBy(F.col("code").alias("customer_code"))
+                 .agg(linked_account_count("snapshots", snapshot_day).alias("associated_customer_count")))
     history = customer_order_history(order_facts, history_start)
-    linked = customer_linked_accounts(customer_profiles, entity, snapshot_day)
     refunds = customer_refund_rate(refund_events, history, entity, history_start)
     incidents = customer_incident_rate(contacts, history, entity, history_start)
     return (customers
             .join(history, "customer_code", "left")
-            .join(linked, "customer_code", "left")
             .join(refunds.select("customer_code", "refund_rate"), "customer_code", "left")
             .join(incidents.select("customer_code", "incident_rate"), "customer_code", "left")
             .select("customer_code", "orders", "darkstore_share", "avg_gmv",
