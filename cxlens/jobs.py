@@ -97,6 +97,10 @@ def seamless_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     return delivery.seamless_rate_daily(_t(spark, root))
 
 
+def first_order_seamless_gap(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.first_order_seamless_gap(_t(spark, root))
+
+
 def seamless_delivery_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refreshes the stored fact table in the shared checkpoint folder and returns it."""
     target = _state(spark, "tables", "seamless_delivery", root)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cxlens import params
-from cxlens.functions import flag, minutes_between, safe_ratio, wall_clock
+from cxlens.functions import flag, minutes_between, safe_ratio, wall_clock, week_start
 from cxlens.functions.dates import days_back, month_start_months_back, months_back
 from cxlens.operators.delivery import (any_leg_late, country_thresholds, distance_class,
                                        indexed_legs, leg_delay_minutes, order_timing_columns,
@@ -191,6 +191,35 @@ def seamless_rate_daily(t: Tables, entity: str = params.HOME,
             .withColumn("seamless_rate", F.col("seamless_orders") / F.col("orders")))
 
 
+def first_order_seamless_gap(t: Tables, entity: str = params.HOME,
+                             entities=(params.HOME, params.SISTER), group: str = params.MANAGEMENT_GROUP,
+                             as_of: dt.date = params.AS_OF, months: int = 6) -> DataFrame:
+    """Seamless share of customers' first orders against their repeat orders, per market and ISO week.
+
+    Fact-table rows are reduced to one per order as for the daily rate
+    (seamless only if every leg row is; week of the earliest local
+    drop-off date).  ``seamless_gap`` is the first-order minus the
+    repeat-order share; a share is NULL for a week without such orders.
+    """
+    facts = seamless_delivery(t, entity, entities, group, as_of, months)
+    per_order = (facts.groupBy("global_entity_id", "order_code")
+                 .agg(week_start(F.min("ordered_at_date_local")).alias("week_start"),
+                      F.bool_or("is_new_customers").alias("first"),
+                      F.bool_and("is_seamless_order").alias("seamless")))
+    first, repeat = F.col("first"), ~F.col("first")
+    counts = (per_order.groupBy("global_entity_id", "week_start")
+              .agg(F.count(F.when(first, True)).alias("first_orders"),
+                   F.count(F.when(first & F.col("seamless"), True)).alias("_first_seamless"),
+                   F.count(F.when(repeat, True)).alias("repeat_orders"),
+                   F.count(F.when(repeat & F.col("seamless"), True)).alias("_repeat_seamless")))
+    first_rate = safe_ratio(F.col("_first_seamless"), F.col("first_orders"))
+    repeat_rate = safe_ratio(F.col("_repeat_seamless"), F.col("repeat_orders"))
+    return counts.select("global_entity_id", "week_start", "first_orders",
+                         first_rate.alias("first_order_seamless_rate"), "repeat_orders",
+                         repeat_rate.alias("repeat_order_seamless_rate"),
+                         (first_rate - repeat_rate).alias("seamless_gap"))
+
+
 def refresh_seamless_delivery(t: Tables, target: str, entity: str = params.HOME,
                               entities=(params.HOME, params.SISTER),
                               group: str = params.MANAGEMENT_GROUP, as_of: dt.date = params.AS_OF,
