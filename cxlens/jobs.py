@@ -166,6 +166,10 @@ def lateness_contact_rate(spark: SparkSession, root: str) -> DataFrame:
     return support.lateness_contact_rate(_t(spark, root))
 
 
+def repeat_contact_rate(spark: SparkSession, root: str) -> DataFrame:
+    return support.repeat_contact_rate(_t(spark, root))
+
+
 def recent_rating_comments(spark: SparkSession, root: str) -> DataFrame:
     return ratings.recent_rating_comments(_t(spark, root))
 

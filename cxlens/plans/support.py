@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cxlens import params
-from cxlens.functions import iso_week, safe_ratio, seconds_between, utc_wall_clock, week_start
+from cxlens.functions import iso_week, safe_ratio, seconds_between, utc_date, utc_wall_clock, week_start
 from cxlens.functions.dates import days_back
 from cxlens.operators.delivery import order_timings
-from cxlens.operators.support import (contacted_orders, customer_contacts, latency_bucket,
-                                      latency_bucket_rank)
+from cxlens.operators.support import (contacted_orders, customer_contacts, is_customer_stakeholder,
+                                      latency_bucket, latency_bucket_rank)
 from cxlens.sources import Tables
 
 
@@ -141,3 +141,28 @@ def lateness_contact_rate(t: Tables) -> DataFrame:
                     lateness_band_rank("lateness_band").alias("band_rank"), "orders",
                     "contacted_orders",
                     safe_ratio(F.col("contacted_orders"), F.col("orders")).alias("contact_rate")))
+
+
+def repeat_contact_rate(t: Tables, within: str = "24 hours") -> DataFrame:
+    """Share of contacted orders whose customer came back about the same order soon after.
+
+    Per (market, order) with a customer contact: the first contact's time,
+    and the distinct customer contacts raised within ``within`` of it; the
+    order is a repeat when there are at least two.  Orders are counted in
+    the ISO week (UTC) of their first contact.  Both steps are keyed on
+    the order, so no group is larger than one order's contacts.
+    """
+    key = ["global_entity_id", "order_code"]
+    c = (t["contacts"].where(is_customer_stakeholder() & F.col("order_id").isNotNull())
+         .select("global_entity_id", F.col("order_id").alias("order_code"), "contact_id",
+                 "creation_timestamp")
+         .distinct())
+    first = c.groupBy(*key).agg(F.min("creation_timestamp").alias("first_at"))
+    soon = (c.join(first, key)
+            .where(F.col("creation_timestamp") <= F.col("first_at") + F.expr(f"INTERVAL {within}")))
+    per_order = soon.groupBy(*key, "first_at").agg(F.count_distinct("contact_id").alias("_n"))
+    return (per_order.groupBy("global_entity_id", week_start(utc_date("first_at")).alias("week_start"))
+            .agg(F.count("*").alias("contacted_orders"),
+                 F.count(F.when(F.col("_n") >= F.lit(2), True)).alias("repeat_orders"))
+            .select("global_entity_id", "week_start", "contacted_orders", "repeat_orders",
+                    safe_ratio(F.col("repeat_orders"), F.col("contacted_orders")).alias("repeat_rate")))
