@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Longer runs of white space overflow the stack of tiktoken's pattern matcher.
 LONG_SPACE = regex.compile(r"\s{20000}")
 
+TWO_SPACES = re.compile(r"\s\s")
+LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a ``.tiktoken`` file."""
@@ -93,3 +97,43 @@ def safe_parts(text: str, chars: int) -> Iterator[str]:
         yield text[start:cut.end()]
         start = cut.end()
     yield text[start:]
+
+
+def chunks(text: str) -> list[str]:
+    """Cut a text at its single spaces; every chunk but the first follows one.
+
+    A token holds white space only at its start, so the first chunk, and each
+    later one with its space, encode separately as they do within the text.
+    """
+    return LONE_SPACE.split(text) if TWO_SPACES.search(text) else text.split(" ")
+
+
+class ChunkCache:
+    """Encodes texts through their chunks and keeps the ids of chunks it has seen.
+
+    ``encode_new`` returns the ids of each given string as little-endian
+    32-bit numbers.  The cache starts anew beyond ``most_kept`` chunks, which
+    bounds its memory and changes no result.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], most_kept: int = 1_000_000):
+        self.encode_new = encode_new
+        self.most_kept = most_kept
+        self.kept: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of every text."""
+        seen: set[str] = set()
+        firsts = []
+        for text in texts:
+            first, *rest = chunks(text)
+            firsts.append(first)
+            seen.update(rest)
+        if len(self.kept) > self.most_kept:
+            self.kept.clear()
+        new = list(seen - self.kept.keys())
+        del seen
+        encoded = self.encode_new([*firsts, *[" " + chunk for chunk in new]])
+        self.kept.update(zip(new, encoded[len(firsts):]))
+        for text, first in zip(texts, encoded):
+            yield first + b"".join(map(self.kept.__getitem__, chunks(text)[1:]))
