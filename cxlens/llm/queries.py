@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.llm import merge_replay, packing, simhash, token_counts
+from cxlens.llm import host_rules, lines, merge_replay, packing, simhash, token_counts
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -41,3 +41,13 @@ def document_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it is in."""
     groups = simhash.simhash_groups(_read(spark, root, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_host_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality statistics of every document and whether it passes the rules of its host."""
+    return host_rules.host_verdicts(_read(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without runs of three or more lines that repeat an earlier run."""
+    return lines.drop_repeated_lines(_read(spark, root, "documents"), window=3)
