@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.llm import host_rules, lines, merge_replay, packing, simhash, token_counts
+from cxlens.llm import host_rules, lines, merge_replay, packing, simhash, token_counts, vectors
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -51,3 +51,8 @@ def document_host_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without runs of three or more lines that repeat an earlier run."""
     return lines.drop_repeated_lines(_read(spark, root, "documents"), window=3)
+
+
+def embedding_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate links of every embedding among those with its label."""
+    return vectors.near_vectors(_read(spark, root, "embeddings"), least_cosine=0.98)
