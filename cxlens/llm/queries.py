@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.llm import host_rules, lines, merge_replay, packing, simhash, token_counts, vectors
+from cxlens.llm import host_rules, lines, merge_replay, packing, passages, simhash, token_counts, vectors
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -56,3 +56,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def embedding_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate links of every embedding among those with its label."""
     return vectors.near_vectors(_read(spark, root, "embeddings"), least_cosine=0.98)
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without long lines that nearly repeat one of an earlier document."""
+    return passages.drop_repeated_passages(_read(spark, root, "documents"))
