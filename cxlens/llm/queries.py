@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.llm import host_rules, lines, merge_replay, packing, passages, simhash, token_counts, vectors
+from cxlens.llm import host_rules, lines, merge_replay, packing, passages, quality, simhash, token_counts, toxicity, vectors
+from cxlens.llm.calibration import fold
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -61,3 +62,21 @@ def embedding_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents without long lines that nearly repeat one of an earlier document."""
     return passages.drop_repeated_passages(_read(spark, root, "documents"))
+
+
+def _scored(model: toxicity.ToxicityModel | quality.QualityModel, docs: DataFrame, threshold: float) -> DataFrame:
+    return model.score(docs).select(
+        F.col("doc.doc_id").alias("doc_id"), (fold(F.col("doc.doc_id")) == 0).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is toxic, learned from the labelled ones of folds 1 to 4."""
+    docs = _read(spark, root, "documents")
+    return _scored(toxicity.fit_toxicity(docs, _read(spark, root, "labels")), docs, 0.5)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from the labelled ones of folds 1 to 4."""
+    docs = _read(spark, root, "documents")
+    return _scored(quality.fit_quality(docs, _read(spark, root, "labels")), docs, 0.3)

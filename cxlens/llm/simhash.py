@@ -177,3 +177,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
              .select("fingerprint", F.coalesce("component_id", "first").alias("component_id")).checkpoint())
     return (prints.join(named, "fingerprint", "left")
             .select("doc_id", "fingerprint", F.expr("if(doc_id is null, null, component_id)").alias("component_id")))
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near copies of a document with a smaller doc_id.
+
+    Groups are those of ``simhash_groups``; a row without doc_id stays.
+    """
+    groups = simhash_groups(docs, shingle_words, max_bits)
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
