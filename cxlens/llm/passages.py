@@ -21,16 +21,19 @@ from cxlens.llm.lines import remove_lines, row_key
 from cxlens.session import checkpoint_root
 
 
-def shingle_hashes(line: str, shingle_words: int, least_words: int) -> np.ndarray | None:
-    """Distinct hashes of a line's word shingles, A-Z in lower case; None for fewer words."""
+def shingled(line: str, shingle_words: int, least_words: int) -> tuple[int, np.ndarray] | None:
+    """A key of a line's words, A-Z in lower case, and the set of 32-bit hashes of its shingles.
+
+    None if the line has fewer words.
+    """
     words = line.encode().lower().split()
     if len(words) < max(least_words, shingle_words):
         return None
     joined = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = [0, *(ends[:-1] + 1).tolist()]
-    return np.unique(np.array([xxhash.xxh64_intdigest(joined[a:b]) for a, b in zip(starts, ends[shingle_words - 1:].tolist())],
-                              dtype=np.uint64))
+    hashes = [xxhash.xxh32_intdigest(joined[a:b]) for a, b in zip(starts, ends[shingle_words - 1:].tolist())]
+    return xxhash.xxh64_intdigest(joined) - (1 << 63), np.unique(np.array(hashes, dtype=np.uint32))
 
 
 class BandedMinHash:
@@ -41,6 +44,7 @@ class BandedMinHash:
         self.factors, self.terms, self.shape = numbers[0][:, None] | np.uint64(1), numbers[1][:, None], (bands, rows)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
+        hashes = hashes.astype(np.uint64)
         least = np.full(len(self.factors), ~np.uint64(0))
         for k in range(0, len(hashes), 4096):
             mixed = hashes[None, k:k + 4096] * self.factors + self.terms
@@ -82,19 +86,18 @@ def _passages(docs: DataFrame, shingle_words: int, least_words: int, bands: int,
             found = []
             for doc_id, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 for line, words in enumerate((text.as_py() or "").split("\n")):
-                    hashes = shingle_hashes(words, shingle_words, least_words)
-                    if hashes is not None:
-                        key = xxhash.xxh64_intdigest(hashes.tobytes()) - (1 << 63)
-                        found.append((doc_id, row, line, key, hashes.view(np.int64), minhash.keys(hashes)))
+                    if passage := shingled(words, shingle_words, least_words):
+                        key, hashes = passage
+                        found.append((doc_id, row, line, key, hashes.view(np.int32), minhash.keys(hashes)))
             for k in range(0, len(found), 10_000):
                 ids, keys, lines, sets, hashes, banded = zip(*found[k:k + 10_000])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(lines, pa.int32()),
-                     pa.array(sets, pa.int64()), pa.array(hashes, pa.list_(pa.int64())), pa.array(banded, pa.list_(pa.int64()))],
+                     pa.array(sets, pa.int64()), pa.array(hashes, pa.list_(pa.int32())), pa.array(banded, pa.list_(pa.int64()))],
                     ["doc_id", "row", "line", "passage", "hashes", "bands"])
 
     return docs.select(docs["doc_id"].cast("long"), row_key(docs), docs["text"]).mapInArrow(
-        find, "doc_id long, row long, line int, passage long, hashes array<long>, bands array<long>")
+        find, "doc_id long, row long, line int, passage long, hashes array<int>, bands array<long>")
 
 
 def _colliding(passages: DataFrame) -> DataFrame:
@@ -103,10 +106,14 @@ def _colliding(passages: DataFrame) -> DataFrame:
     Near copies collide in many bands; of the buckets that hold the same
     passages one is enough.
     """
-    banded = passages.select("passage", F.explode("bands").alias("bucket")).distinct()
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.xxhash64("passage").cast("decimal(38,0)")).alias("held"))
-    chosen = buckets.filter("n > 1").groupBy("n", "held").agg(F.min("bucket").alias("bucket")).select("bucket").checkpoint()
-    return banded.join(chosen, "bucket").checkpoint()
+    banded = passages.select("passage", F.explode("bands").alias("bucket"))
+    shared = (banded.groupBy("bucket").agg(F.min("passage").alias("low"), F.max("passage").alias("high"))
+              .filter("low != high").select("bucket").checkpoint())
+    colliding = banded.join(shared, "bucket").distinct().checkpoint()
+    held = F.sum(F.xxhash64("passage").cast("decimal(38,0)")).alias("held")
+    chosen = (colliding.groupBy("bucket").agg(F.count("*").alias("n"), held).groupBy("n", "held")
+              .agg(F.min("bucket").alias("bucket")).select("bucket").checkpoint())
+    return colliding.join(chosen, "bucket").checkpoint()
 
 
 def _similar(passages: DataFrame, least_similarity: float, block_rows: int) -> DataFrame:
@@ -143,15 +150,15 @@ def _similar(passages: DataFrame, least_similarity: float, block_rows: int) -> D
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words: int = 5,
-                           least_similarity: float = 0.8, bands: int = 16, rows: int = 4,
+                           least_similarity: float = 0.8, bands: int = 10, rows: int = 3,
                            block_rows: int = 4096) -> DataFrame:
     """``docs`` without lines of ``least_words`` words or more that repeat an earlier line.
 
     Two lines are alike if their sets of ``shingle_words``-word shingles have a
     Jaccard similarity of at least ``least_similarity``; likeness carries over
     from line to line.  The line with the smallest doc_id and line number stays,
-    a null doc_id coming first.  With 16 bands of 4 rows, alike lines meet with
-    a chance of 99.98 % at a similarity of 0.8, and more above it.  Null, empty
+    a null doc_id coming first.  With 10 bands of 3 rows, alike lines meet with
+    a chance of 99.9 % at a similarity of 0.8, and more above it.  Null, empty
     and short texts stay as they are.  Identical rows, doc_id included, count
     as one document.  All columns stay, and n_removed_lines is added, or replaced.
     """
