@@ -1,10 +1,11 @@
 """Ready-to-run jobs: each reads a warehouse folder and runs one report.
 
 Every job has the signature ``job(spark, root) -> DataFrame``: ``root`` is
-a folder holding one ``<table>.parquet`` per table.  The report runs with
-its default parameters (``cxlens.params``); call the functions in
-``cxlens.plans`` and ``cxlens.operators`` directly to change them.
-Nothing is executed until the caller acts on the returned DataFrame.
+a folder holding one ``<table>.parquet`` per table.  A report runs with the
+defaults of ``cxlens.params``, and takes the keywords of its function in
+``cxlens.plans`` to change them, such as ``as_of`` or ``entity``.  Most jobs
+run when the caller acts on the returned DataFrame; the streams, the refresh,
+the account groups, the review sheet and the model run at once.
 """
 
 from __future__ import annotations
@@ -89,42 +90,42 @@ def distance_classes(spark: SparkSession, root: str) -> DataFrame:
     return delivery_ops.distance_classes(t["logistics_orders"], t.lookup("markets"))
 
 
-def seamless_delivery(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.seamless_delivery(_t(spark, root))
+def seamless_delivery(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.seamless_delivery(_t(spark, root), **options)
 
 
-def seamless_rate_daily(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.seamless_rate_daily(_t(spark, root))
+def seamless_rate_daily(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.seamless_rate_daily(_t(spark, root), **options)
 
 
-def first_order_seamless_gap(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.first_order_seamless_gap(_t(spark, root))
+def first_order_seamless_gap(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.first_order_seamless_gap(_t(spark, root), **options)
 
 
-def seamless_delivery_refresh(spark: SparkSession, root: str) -> DataFrame:
+def seamless_delivery_refresh(spark: SparkSession, root: str, **options) -> DataFrame:
     """Refreshes the stored fact table in the shared checkpoint folder and returns it."""
     target = _state(spark, "tables", "seamless_delivery", root)
-    return delivery.refresh_seamless_delivery(_t(spark, root), target)
+    return delivery.refresh_seamless_delivery(_t(spark, root), target, **options)
 
 
-def zone_hour_delay_profile(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.zone_hour_delay_profile(_t(spark, root))
+def zone_hour_delay_profile(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.zone_hour_delay_profile(_t(spark, root), **options)
 
 
-def cancellations_near_pickup(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.cancellations_near_pickup(_t(spark, root))
+def cancellations_near_pickup(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.cancellations_near_pickup(_t(spark, root), **options)
 
 
-def late_retail_csat(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.late_retail_csat(_t(spark, root))
+def late_retail_csat(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.late_retail_csat(_t(spark, root), **options)
 
 
-def late_retail_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.late_retail_incidents(_t(spark, root))
+def late_retail_incidents(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.late_retail_incidents(_t(spark, root), **options)
 
 
-def campaign_delay_refunds(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.campaign_delay_refunds(_t(spark, root))
+def campaign_delay_refunds(spark: SparkSession, root: str, **options) -> DataFrame:
+    return delivery.campaign_delay_refunds(_t(spark, root), **options)
 
 
 # Support ------------------------------------------------------------------
@@ -144,50 +145,54 @@ def chat_evidence(spark: SparkSession, root: str) -> DataFrame:
     return support_ops.chat_evidence(_t(spark, root)["chats"], H, days_back(AS_OF, 14))
 
 
-def contact_latency_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return support.contact_latency_histogram(_t(spark, root))
+def contact_latency_histogram(spark: SparkSession, root: str, **options) -> DataFrame:
+    return support.contact_latency_histogram(_t(spark, root), **options)
 
 
-def unreachable_customer_phones(spark: SparkSession, root: str) -> DataFrame:
-    return support.unreachable_customer_phones(_t(spark, root))
+def unreachable_phone_origins(spark: SparkSession, root: str, **options) -> DataFrame:
+    return support.unreachable_phone_origins(_t(spark, root), **options)
 
 
-def contact_reason_counts_daily(spark: SparkSession, root: str) -> DataFrame:
-    return support.contact_reason_counts_daily(_t(spark, root))
+def unreachable_customer_phones(spark: SparkSession, root: str, **options) -> DataFrame:
+    return support.unreachable_customer_phones(_t(spark, root), **options)
+
+
+def contact_reason_counts_daily(spark: SparkSession, root: str, **options) -> DataFrame:
+    return support.contact_reason_counts_daily(_t(spark, root), **options)
 
 
 # Ratings and surveys ------------------------------------------------------
 
-def weekly_contact_rate(spark: SparkSession, root: str) -> DataFrame:
-    return support.weekly_contact_rate(_t(spark, root))
+def weekly_contact_rate(spark: SparkSession, root: str, **options) -> DataFrame:
+    return support.weekly_contact_rate(_t(spark, root), **options)
 
 
-def lateness_contact_rate(spark: SparkSession, root: str) -> DataFrame:
-    return support.lateness_contact_rate(_t(spark, root))
+def lateness_contact_rate(spark: SparkSession, root: str, **options) -> DataFrame:
+    return support.lateness_contact_rate(_t(spark, root), **options)
 
 
-def repeat_contact_rate(spark: SparkSession, root: str) -> DataFrame:
-    return support.repeat_contact_rate(_t(spark, root))
+def repeat_contact_rate(spark: SparkSession, root: str, **options) -> DataFrame:
+    return support.repeat_contact_rate(_t(spark, root), **options)
 
 
-def recent_rating_comments(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.recent_rating_comments(_t(spark, root))
+def recent_rating_comments(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ratings.recent_rating_comments(_t(spark, root), **options)
 
 
-def vendor_rating_summary(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.vendor_rating_summary(_t(spark, root))
+def vendor_rating_summary(spark: SparkSession, root: str, **options) -> DataFrame:
+    return ratings.vendor_rating_summary(_t(spark, root), **options)
 
 
-def csat_by_claim_status(spark: SparkSession, root: str) -> DataFrame:
-    return csat.csat_by_claim_status(_t(spark, root))
+def csat_by_claim_status(spark: SparkSession, root: str, **options) -> DataFrame:
+    return csat.csat_by_claim_status(_t(spark, root), **options)
 
 
-def csat_claim_status_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return csat.csat_claim_status_comparison(_t(spark, root))
+def csat_claim_status_comparison(spark: SparkSession, root: str, **options) -> DataFrame:
+    return csat.csat_claim_status_comparison(_t(spark, root), **options)
 
 
-def vendor_lateness_csat(spark: SparkSession, root: str) -> DataFrame:
-    return csat.vendor_lateness_csat(_t(spark, root))
+def vendor_lateness_csat(spark: SparkSession, root: str, **options) -> DataFrame:
+    return csat.vendor_lateness_csat(_t(spark, root), **options)
 
 
 def order_csat_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -196,60 +201,64 @@ def order_csat_comments(spark: SparkSession, root: str) -> DataFrame:
 
 # Refunds ------------------------------------------------------------------
 
-def refund_band_orders(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_band_orders(_t(spark, root))
+def refund_band_orders(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.refund_band_orders(_t(spark, root), **options)
 
 
-def undelivered_online_refunds(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.undelivered_online_refunds(_t(spark, root))
+def undelivered_online_refunds(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.undelivered_online_refunds(_t(spark, root), **options)
 
 
-def weekly_undelivered_refund_rate(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.weekly_undelivered_refund_rate(_t(spark, root))
+def weekly_undelivered_refund_rate(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.weekly_undelivered_refund_rate(_t(spark, root), **options)
 
 
-def refund_cost_per_order(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_cost_per_order(_t(spark, root))
+def refund_cost_per_order(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.refund_cost_per_order(_t(spark, root), **options)
 
 
-def refund_to_order_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_to_order_ratio(_t(spark, root))
+def refund_to_order_ratio(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.refund_to_order_ratio(_t(spark, root), **options)
 
 
-def refund_ratio_by_vertical_month(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_ratio_by_vertical_month(_t(spark, root))
+def refund_ratio_by_vertical_month(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.refund_ratio_by_vertical_month(_t(spark, root), **options)
 
 
-def monthly_gross_orders(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.monthly_gross_orders(_t(spark, root))
+def monthly_gross_orders(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.monthly_gross_orders(_t(spark, root), **options)
 
 
-def vendor_refund_rate(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.vendor_refund_rate(_t(spark, root))
+def vendor_refund_rate(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.vendor_refund_rate(_t(spark, root), **options)
 
 
-def refund_reason_mix(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_reason_mix(_t(spark, root))
+def refund_reason_mix(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.refund_reason_mix(_t(spark, root), **options)
 
 
-def compensation_categories(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.compensation_categories(_t(spark, root))
+def compensation_categories(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.compensation_categories(_t(spark, root), **options)
 
 
-def compensation_category_summary(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.compensation_category_summary(_t(spark, root))
+def compensation_category_summary(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.compensation_category_summary(_t(spark, root), **options)
 
 
-def refund_shares(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_shares(_t(spark, root))
+def refund_shares(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refunds.refund_shares(_t(spark, root), **options)
 
 
 def order_sku_lists(spark: SparkSession, root: str) -> DataFrame:
     return refund_ops.order_sku_lists(_t(spark, root)["order_items"], days_back(AS_OF, 20))
 
 
-def darkstore_order_dossier(spark: SparkSession, root: str) -> DataFrame:
-    return darkstore.darkstore_order_dossier(_t(spark, root))
+def darkstore_cancellation_rate(spark: SparkSession, root: str, **options) -> DataFrame:
+    return darkstore.darkstore_cancellation_rate(_t(spark, root), **options)
+
+
+def darkstore_order_dossier(spark: SparkSession, root: str, **options) -> DataFrame:
+    return darkstore.darkstore_order_dossier(_t(spark, root), **options)
 
 
 # Fraud review -------------------------------------------------------------
@@ -298,34 +307,38 @@ def customer_risk_features(spark: SparkSession, root: str) -> DataFrame:
                                            t["contacts"], H, days_back(AS_OF, 180), days_back(AS_OF, 3))
 
 
-def flagged_customer_review(spark: SparkSession, root: str) -> DataFrame:
-    return risk.flagged_customer_review(_t(spark, root))
+def flagged_customer_review(spark: SparkSession, root: str, **options) -> DataFrame:
+    return risk.flagged_customer_review(_t(spark, root), **options)
 
 
 def linked_account_groups(spark: SparkSession, root: str) -> DataFrame:
     return linking.linked_account_groups(_t(spark, root)["customer_profiles"])
 
 
-def genuine_customer_model(spark: SparkSession, root: str) -> DataFrame:
-    return genuine.genuine_customer_model(_t(spark, root))
+def genuine_model_quality(spark: SparkSession, root: str, **options) -> DataFrame:
+    return genuine.genuine_model_quality(_t(spark, root), **options)
+
+
+def genuine_customer_model(spark: SparkSession, root: str, **options) -> DataFrame:
+    return genuine.genuine_customer_model(_t(spark, root), **options)
 
 
 # Approximate aggregates ---------------------------------------------------
 
-def approx_top_contact_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_contact_reasons(_t(spark, root))
+def approx_top_contact_reasons(spark: SparkSession, root: str, **options) -> DataFrame:
+    return approx.approx_top_contact_reasons(_t(spark, root), **options)
 
 
-def approx_monthly_gross_orders(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_monthly_gross_orders(_t(spark, root))
+def approx_monthly_gross_orders(spark: SparkSession, root: str, **options) -> DataFrame:
+    return approx.approx_monthly_gross_orders(_t(spark, root), **options)
 
 
-def approx_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_delay_percentiles(_t(spark, root))
+def approx_delay_percentiles(spark: SparkSession, root: str, **options) -> DataFrame:
+    return approx.approx_delay_percentiles(_t(spark, root), **options)
 
 
-def approx_weekly_contacting_customers(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_weekly_contacting_customers(_t(spark, root))
+def approx_weekly_contacting_customers(spark: SparkSession, root: str, **options) -> DataFrame:
+    return approx.approx_weekly_contacting_customers(_t(spark, root), **options)
 
 
 # Streams ------------------------------------------------------------------

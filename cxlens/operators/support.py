@@ -46,6 +46,15 @@ def contacted_orders(contacts: DataFrame) -> DataFrame:
             .agg(F.count_distinct("contact_id").alias("contacts")))
 
 
+def contact_touched_orders(contacts: DataFrame, entity: str, cutoff: dt.date) -> DataFrame:
+    """Distinct (market, order) with a contact since the cutoff by any kind of customer."""
+    return (contacts
+            .where((F.col("global_entity_id") == F.lit(entity))
+                   & (F.col("created_date") >= F.lit(cutoff))
+                   & F.lower(F.col("stakeholder")).contains("customer"))
+            .select("global_entity_id", F.col("order_id").alias("order_code")).distinct())
+
+
 def support_touched_orders(contacts: DataFrame, platform_orders: DataFrame,
                            entity: str, cutoff: dt.date) -> DataFrame:
     """Distinct (market, order) with a customer contact or a self-service session.
@@ -54,11 +63,7 @@ def support_touched_orders(contacts: DataFrame, platform_orders: DataFrame,
     Self-service sessions are an array on the platform order; the order
     counts when one of them is on or after the cutoff.
     """
-    from_contacts = (contacts
-                     .where((F.col("global_entity_id") == F.lit(entity))
-                            & (F.col("created_date") >= F.lit(cutoff))
-                            & F.lower(F.col("stakeholder")).contains("customer"))
-                     .select("global_entity_id", F.col("order_id").alias("order_code")))
+    from_contacts = contact_touched_orders(contacts, entity, cutoff)
     from_sessions = (platform_orders
                      .where((F.col("global_entity_id") == F.lit(entity))
                             & F.exists("helpcenter_events",

@@ -64,6 +64,7 @@ TOPPING_REASONS = ("Wrong topping", "wrong-topping", "Missing topping", "missing
 # Cancellation statuses of the near-pickup report.
 PICKUP_CANCEL_STATUSES = ("64 - customer cancelled - vendor informed", "631 - Logistics Cancellation")
 LOGISTICS_CANCELLATION = "631 - Logistics Cancellation"
+CUSTOMER_CANCELLATION = "64 - customer cancelled - vendor informed"
 # Contact reasons that point to an unreachable customer or a wrong address.
 REACHABILITY_REASONS = ("Unable to contact", "Address change", "Wrong address/pinpoint")
 # Contact reason of a delivered order that never arrived.

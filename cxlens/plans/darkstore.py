@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cxlens import params
-from cxlens.functions import money_sum
+from cxlens.functions import money_sum, safe_ratio, week_start
 from cxlens.functions.dates import days_back
 from cxlens.operators.refunds import order_sku_lists
 from cxlens.operators.support import chat_evidence
@@ -41,3 +41,21 @@ def darkstore_order_dossier(t: Tables, entity: str = params.HOME, as_of: dt.date
             .join(chats, "order_code", "left")
             .select("order_date", "order_code", "vendor_code", "vendor_name", "total_refund_amount", "sku",
                     "id", "chat_subject", "ccr3", "picture_link_subject", "picture_link_content", "chat"))
+
+
+def darkstore_cancellation_rate(t: Tables, customer_status: str = params.CUSTOMER_CANCELLATION,
+                                logistics_status: str = params.LOGISTICS_CANCELLATION) -> DataFrame:
+    """Share of each dark store's gross orders per week that the customer or logistics cancelled.
+
+    Repeated rows of an order count once; weeks without cancellations stay.
+    """
+    orders = (t["order_facts"]
+              .where(F.col("is_gross_order") & (F.lower("vertical_type") == F.lit("darkstores")))
+              .select("vendor_code", week_start("order_date").alias("week_start"), "order_code", "status_name")
+              .distinct())
+    counts = (orders.groupBy("vendor_code", "week_start")
+              .agg(F.count("*").alias("orders"),
+                   F.count_if(F.col("status_name") == F.lit(customer_status)).alias("customer_cancelled"),
+                   F.count_if(F.col("status_name") == F.lit(logistics_status)).alias("logistics_cancelled")))
+    return counts.withColumn("cancellation_rate", safe_ratio(
+        F.col("customer_cancelled") + F.col("logistics_cancelled"), F.col("orders")))

@@ -24,7 +24,7 @@ from cxlens.operators.delivery import (any_leg_late, country_thresholds, distanc
 from cxlens.operators.orders import business_type_group, payment_class_by_code, vertical_group
 from cxlens.operators.risk import first_claim_status
 from cxlens.operators.support import (customer_contacts, recent_basket_updates,
-                                      support_touched_orders)
+                                      contact_touched_orders)
 from cxlens.sources import Tables, between_dates
 
 SEAMLESS_COLUMNS = (
@@ -88,17 +88,20 @@ def _seamless_rows(t: Tables, entity: str, entities, group: str, cutoff: dt.date
     thresholds = small(country_thresholds(markets))
 
     basket = (F.col("global_entity_id") == F.lit(entity)) & (F.size(recent_basket_updates(window_start)) > 0)
+    session = ((F.col("global_entity_id") == F.lit(entity))
+               & F.exists("helpcenter_events", lambda e: e["created_date"] >= F.lit(window_start)))
     orders = first_order_flags(
         t["platform_orders"].where(po_pred).select(
             "global_entity_id", F.col("code").alias("order_code"), "uuid", "customer_uuid",
             "ordered_at_utc", F.col("payment_type.code_type").alias("_code_type"),
             "is_gross_order", "is_valid_order", "is_failed_order", "is_subscriber_order",
             "is_subscription_benefit_order", "is_corporate_order", "business_type_apac",
-            flag(basket).alias("is_basket_updated_order")),
+            flag(basket).alias("is_basket_updated_order"), flag(session).alias("_self_service")),
         t["customer_profiles"])
 
-    touched = (support_touched_orders(t["contacts"], t["platform_orders"], entity, window_start)
-               .withColumn("_touched", F.lit(True)))
+    # Self-service sessions are read off the order row above, so only the
+    # contacts are joined and the orders are scanned once.
+    touched = contact_touched_orders(t["contacts"], entity, window_start).withColumn("_touched", F.lit(True))
     # Stacked deliveries summed over the order's primary legs.  A window over
     # the legs already read, partitioned by the order key, replaces a second
     # scan and aggregate of the logistics table; its hash partitioning is
@@ -119,7 +122,7 @@ def _seamless_rows(t: Tables, entity: str, entities, group: str, cutoff: dt.date
     delta = F.try_divide(actual - promised, F.lit(60))
     off_time = (delta > F.lit(float(late_minutes))) | (delta < F.lit(-float(early_minutes)))
     failed = F.col("is_failed_order")
-    touched_c = F.col("_touched").isNotNull()
+    touched_c = F.col("_touched").isNotNull() | F.col("_self_service")
     basket_c = F.col("is_basket_updated_order")
     sdd = (dist <= thr_m) & ~F.col("is_preorder") & (F.try_divide(actual, F.lit(60)) > F.lit(float(long_dt_minutes)))
     non_seamless = flag(failed | touched_c | basket_c | off_time | sdd)
@@ -229,8 +232,11 @@ def refresh_seamless_delivery(t: Tables, target: str, entity: str = params.HOME,
     The stored table at ``target`` is partitioned by the logistics creation
     date, the column the window is defined on.  The window's partitions are
     overwritten with fresh rows (dynamic partition overwrite); partitions
-    before the cutoff are left untouched.  An absent table is first built
-    from the whole history.  Returns the stored table.
+    before the cutoff are left untouched.  A stored date of the window that
+    has no rows any more is overwritten too: its partition then holds one
+    row without uuid, which marks it as empty and which readers of the files
+    leave out.  An absent table is first built from the whole history.
+    Returns the stored table without such marks.
 
     The rows are rebalanced on the partition date before the write: adaptive
     execution groups each date into few tasks, splits a date that holds a
@@ -243,9 +249,15 @@ def refresh_seamless_delivery(t: Tables, target: str, entity: str = params.HOME,
     exists = _table_exists(spark, target)
     rows = _seamless_rows(t, entity, entities, group, None if not exists else cutoff, 5, 15, 40,
                           extra=("created_date",))
+    if exists:
+        # One row per stored date of the window, so their number is bounded.
+        stored = (spark.read.parquet(target).where(F.col("created_date") >= F.lit(cutoff))
+                  .select("created_date").distinct().collect())
+        marks = spark.createDataFrame([tuple(r) for r in stored], "created_date date")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     writer = rows.hint("rebalance", "created_date").write.partitionBy("created_date").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).where(F.col("uuid").isNotNull())
 
 
 def _table_exists(spark, path: str) -> bool:

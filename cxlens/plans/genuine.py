@@ -45,10 +45,13 @@ LOG_SCALED = ("orders", "avg_gmv", "associated_customer_count") + CLAIM_FEATURES
 
 @dataclass
 class GenuineModel:
-    """A fitted model, its scores for every profile and its held-out quality."""
+    """A fitted model, its scores for every profile and its held-out quality.
 
-    model: PipelineModel
-    scores: DataFrame
+    There is no model, and no scores, if the training labels are all alike.
+    """
+
+    model: PipelineModel | None
+    scores: DataFrame | None
     holdout_auc: float | None
     train_size: int
     holdout_size: int
@@ -59,11 +62,11 @@ def customer_claim_features(claim_intents: DataFrame, entity: str) -> DataFrame:
     status = F.lower(F.trim(F.col("exploit_status")))
     claims = claim_intents.where(F.col("global_entity_id") == F.lit(entity))
     return (claims.groupBy(F.col("customer_id").alias("customer_code"))
-            .agg(F.count_distinct("claim_id").alias("claims"),
-                 F.count_distinct(F.when(red_flag_test(), F.col("claim_id"))).alias("red_flag_claims"),
-                 F.count_distinct(F.when(status == "exploit", F.col("claim_id"))).alias("exploit_claims"),
-                 F.count_distinct(F.when(status == "suspicious", F.col("claim_id"))).alias("suspicious_claims"),
-                 F.count_distinct(F.when(status == "legit", F.col("claim_id"))).alias("legit_claims")))
+            .agg(F.count("claim_id").alias("claims"),  # claim_id is unique
+                 F.count_if(red_flag_test()).alias("red_flag_claims"),
+                 F.count_if(status == "exploit").alias("exploit_claims"),
+                 F.count_if(status == "suspicious").alias("suspicious_claims"),
+                 F.count_if(status == "legit").alias("legit_claims")))
 
 
 def genuine_features(t: Tables, entity: str = params.HOME, as_of: dt.date = params.AS_OF,
@@ -117,6 +120,9 @@ def train_genuine_model(t: Tables, entity: str = params.HOME, as_of: dt.date = p
                 .withColumn("_holdout", holdout_flag(seed)))
     train = labelled.where(~F.col("_holdout"))
     holdout = labelled.where(F.col("_holdout"))
+    holdout_size, train_size = holdout.count(), train.count()
+    if train.select("label").distinct().count() < 2:
+        return GenuineModel(None, None, None, train_size, holdout_size)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_columns(), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -124,8 +130,6 @@ def train_genuine_model(t: Tables, entity: str = params.HOME, as_of: dt.date = p
                            elasticNetParam=0.0, maxIter=100),
     ])
     model = pipeline.fit(train)
-    holdout_size = holdout.count()
-    train_size = train.count()
     auc = None
     if holdout_size and holdout.select(F.count_distinct("label")).first()[0] == 2:
         scored = model.transform(holdout)
@@ -140,4 +144,18 @@ def train_genuine_model(t: Tables, entity: str = params.HOME, as_of: dt.date = p
 
 def genuine_customer_model(t: Tables, entity: str = params.HOME, as_of: dt.date = params.AS_OF) -> DataFrame:
     """Scores (customer_code, genuine_score) of every profile of the market."""
-    return train_genuine_model(t, entity, as_of).scores
+    scores = train_genuine_model(t, entity, as_of).scores
+    if scores is None:
+        raise ValueError(f"the labelled customers of {entity} don't include both genuine and other ones")
+    return scores
+
+
+def genuine_model_quality(t: Tables, entity: str = params.HOME, as_of: dt.date = params.AS_OF) -> DataFrame:
+    """One row: labelled, trained and held-out customers, and the area under the held-out ROC curve.
+
+    The area is NULL if no model can be trained or the held-out labels are all alike.
+    """
+    result = train_genuine_model(t, entity, as_of)
+    row = (result.train_size + result.holdout_size, result.train_size, result.holdout_size, result.holdout_auc)
+    return t.spark.createDataFrame([row], "labelled_customers long, trained_customers long, "
+                                          "held_out_customers long, held_out_auc double")

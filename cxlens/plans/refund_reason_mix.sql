@@ -3,7 +3,7 @@ WITH per_order AS (
     SELECT global_entity_id, CAST(date_trunc('month', created_date) AS DATE) AS month_start, order_code,
            CAST(SUM(CAST(refund_value_local AS DECIMAL(38, 9))) AS DOUBLE) AS refund_value
     FROM refund_events
-    WHERE event_type = 'refund' AND order_code IS NOT NULL
+    WHERE event_type = 'refund' AND order_code IS NOT NULL AND refund_value_local > 0
     GROUP BY 1, 2, 3
 ), ranked AS (
     SELECT global_entity_id, order_id AS order_code, contact_reason_l3,

@@ -217,9 +217,10 @@ def vendor_refund_rate(t: Tables, entity: str = params.HOME, start: dt.date | No
     if end is not None:
         pred = pred & (F.col("order_date") <= F.lit(end))
     orders = (t["order_facts"].where(pred)
-              .select("vendor_code", "vendor_name", "order_code").distinct())
+              .select("vendor_code", "vendor_name", "order_code"))
     refunded = (refunds_only(t["refund_events"])
-                .where((F.col("global_entity_id") == F.lit(entity)) & F.col("order_code").isNotNull())
+                .where((F.col("global_entity_id") == F.lit(entity)) & F.col("order_code").isNotNull()
+                       & (F.col("refund_value_local") > F.lit(0)))
                 .groupBy("order_code").agg(money_sum("refund_value_local").alias("refund_value")))
     per_order = (orders.groupBy("vendor_code", "order_code")
                  .agg(F.max("vendor_name").alias("vendor_name"))
@@ -257,7 +258,7 @@ def refund_reason_mix(t: Tables) -> DataFrame:
     grouped result, which holds one row per market, month and reason.
     """
     per_order = (refunds_only(t["refund_events"])
-                 .where(F.col("order_code").isNotNull())
+                 .where(F.col("order_code").isNotNull() & (F.col("refund_value_local") > F.lit(0)))
                  .groupBy("global_entity_id", month_start("created_date").alias("month_start"), "order_code")
                  .agg(money_sum("refund_value_local").alias("refund_value")))
     labelled = per_order.join(first_contact_reasons(t["contacts"]), ["global_entity_id", "order_code"], "left")

@@ -11,6 +11,7 @@ from cxlens import params
 from cxlens.functions import iso_week, safe_ratio, seconds_between, utc_date, utc_wall_clock, week_start
 from cxlens.functions.dates import days_back
 from cxlens.operators.delivery import order_timings
+from cxlens.operators.orders import business_type_group
 from cxlens.operators.support import (contacted_orders, customer_contacts, is_customer_stakeholder,
                                       latency_bucket, latency_bucket_rank)
 from cxlens.sources import Tables
@@ -43,15 +44,13 @@ def contact_latency_histogram(t: Tables, entity: str = params.HOME, as_of: dt.da
     return counts.orderBy(latency_bucket_rank("time_frame"))
 
 
-def unreachable_customer_phones(t: Tables, entity: str = params.HOME, as_of: dt.date = params.AS_OF,
-                                days: int = 80, reasons=params.REACHABILITY_REASONS,
-                                status: str = params.LOGISTICS_CANCELLATION) -> DataFrame:
-    """Phone details of customers behind logistics cancellations with reachability contacts."""
+def _unreachable_customers(t: Tables, week: Column, entity: str, as_of: dt.date, days: int, reasons,
+                           status: str) -> DataFrame:
     start = days_back(as_of, days)
     orders = (t["order_facts"]
               .where((F.col("order_date") >= F.lit(start)) & F.col("is_gross_order")
                      & (F.col("status_name") == F.lit(status)))
-              .select(iso_week("order_date").alias("week"), "order_code", "customer_code"))
+              .select(week.alias("week"), "order_code", "customer_code"))
     contacts = (t["contacts"]
                 .where((F.col("global_entity_id") == F.lit(entity)) & (F.col("created_date") >= F.lit(start))
                        & F.col("contact_reason_l3").isin(list(reasons)))
@@ -64,6 +63,32 @@ def unreachable_customer_phones(t: Tables, entity: str = params.HOME, as_of: dt.
             .distinct())
 
 
+def unreachable_customer_phones(t: Tables, entity: str = params.HOME, as_of: dt.date = params.AS_OF,
+                                days: int = 80, reasons=params.REACHABILITY_REASONS,
+                                status: str = params.LOGISTICS_CANCELLATION) -> DataFrame:
+    """Phone details of customers behind logistics cancellations with reachability contacts."""
+    return _unreachable_customers(t, iso_week("order_date"), entity, as_of, days, reasons, status)
+
+
+def unreachable_phone_origins(t: Tables, entity: str = params.HOME, as_of: dt.date = params.AS_OF,
+                              days: int = 80, reasons=params.REACHABILITY_REASONS,
+                              status: str = params.LOGISTICS_CANCELLATION, local_code: str = "880") -> DataFrame:
+    """Weekly share of local and foreign phone numbers among the customers nobody could reach.
+
+    A customer counts once per week of the order date.  The country code
+    decides by its digits alone; one without digits is unknown.
+    """
+    digits = F.regexp_replace(F.coalesce("mobile_country_code", F.lit("")), "[^0-9]", "")
+    customers = (_unreachable_customers(t, week_start("order_date"), entity, as_of, days, reasons, status)
+                 .groupBy(F.col("week").alias("week_start"), "customer_code").agg(F.max(digits).alias("code")))
+    local, unknown = F.col("code") == F.lit(local_code), F.col("code") == F.lit("")
+    counts = customers.groupBy("week_start").agg(
+        F.count("*").alias("customers"), F.count_if(local).alias("local_customers"),
+        F.count_if(~local & ~unknown).alias("foreign_customers"), F.count_if(unknown).alias("unknown_customers"))
+    return counts.withColumn("foreign_share", safe_ratio(
+        F.col("foreign_customers"), F.col("local_customers") + F.col("foreign_customers")))
+
+
 def contact_reason_counts_daily(t: Tables) -> DataFrame:
     """Daily contacts per market, normalised stakeholder and reason."""
     return (t["contacts"]
@@ -78,14 +103,15 @@ def weekly_contact_rate(t: Tables) -> DataFrame:
     ``valid_orders`` counts the valid platform orders, ``contacted_orders``
     those with at least one customer contact, ``contacts`` the distinct
     customer contacts on them; ``contact_rate`` is contacted over valid
-    orders.  Contacts are reduced to one row per order before the keyed
+    orders, ``contacts_per_order`` contacts over valid orders.  Kitchens and
+    concepts count as restaurants.  Contacts are reduced to one row per order before the keyed
     join, and the counts are partially aggregated before the final small
     shuffle.
     """
     orders = (t["platform_orders"].where(F.col("is_valid_order"))
               .select("global_entity_id", F.col("code").alias("order_code"),
                       week_start("ordered_at_date_local").alias("week_start"),
-                      F.col("business_type_apac").alias("vertical_group")))
+                      business_type_group().alias("vertical_group")))
     j = orders.join(contacted_orders(t["contacts"]), ["global_entity_id", "order_code"], "left")
     return (j.groupBy("global_entity_id", "week_start", "vertical_group")
             .agg(F.count("*").alias("valid_orders"),
@@ -93,7 +119,8 @@ def weekly_contact_rate(t: Tables) -> DataFrame:
                  F.coalesce(F.sum("contacts"), F.lit(0)).alias("contacts"))
             .select("global_entity_id", "week_start", "vertical_group", "valid_orders",
                     "contacted_orders", "contacts",
-                    safe_ratio(F.col("contacted_orders"), F.col("valid_orders")).alias("contact_rate")))
+                    safe_ratio(F.col("contacted_orders"), F.col("valid_orders")).alias("contact_rate"),
+                    safe_ratio(F.col("contacts"), F.col("valid_orders")).alias("contacts_per_order")))
 
 
 def lateness_band(minutes: str | Column, bounds=params.LATENESS_BANDS) -> Column:

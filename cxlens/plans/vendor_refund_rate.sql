@@ -10,6 +10,7 @@ WITH orders AS (
     SELECT order_code, CAST(SUM(CAST(refund_value_local AS DECIMAL(38, 9))) AS DOUBLE) AS refund_value
     FROM refund_events
     WHERE event_type = 'refund' AND global_entity_id = 'HOME_BD' AND order_code IS NOT NULL
+      AND refund_value_local > 0
     GROUP BY 1
 )
 SELECT o.vendor_code, max(o.vendor_name) AS vendor_name,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -42,17 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (the folder the cluster shares with
     every executor), which is also registered as the context's checkpoint
-    folder for ``DataFrame.checkpoint()``.  Only a local-mode session
-    without that setting gets a fresh folder of its own.
+    folder for ``DataFrame.checkpoint()``.  The setting must be there when
+    the session starts, in local mode too.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by "
-                "all executors before running stateful jobs")
-        conf_dir = tempfile.mkdtemp(prefix="cxlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; start the session with it pointing at a "
+            "folder shared by all executors before running stateful jobs")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(conf_dir)
     return conf_dir

@@ -10,8 +10,7 @@ DataFrame.  ``location`` holds the sink and the checkpoint, so calling a
 State is kept only where the report needs it: de-duplication keys for the
 "each once" feeds and running counts for the aggregates.  Those states
 grow with the distinct keys seen (exact de-duplication over an unbounded
-history); ``late_tolerance`` on the hourly counts trades exactness for
-bounded state.  On a cluster, set
+history).  On a cluster, set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 large states spill to local disk instead of executor memory.
 """
@@ -54,9 +53,7 @@ def rating_comments_feed(order_ratings: DataFrame, entity: str = params.HOME) ->
 
 def red_flag_claims_feed(claim_intents: DataFrame, entity: str = params.HOME) -> DataFrame:
     """Red-flagged post-delivery claims of a market, each distinct row once."""
-    claims = red_flag_claims(claim_intents.where(F.col("global_entity_id") == F.lit(entity)),
-                             entity, None)
-    return claims.dropDuplicates()
+    return red_flag_claims(claim_intents, entity, None)
 
 
 def late_leg_alerts_feed(logistics_orders: DataFrame, minutes: float = 40) -> DataFrame:
@@ -77,22 +74,16 @@ def contact_latency_feed(contacts: DataFrame, order_facts: DataFrame,
     return pairs.groupBy(*LATENCY_KEYS).agg(F.count("*").alias("count"))
 
 
-def hourly_contact_counts_feed(contacts: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+def hourly_contact_counts_feed(contacts: DataFrame) -> DataFrame:
     """Distinct contacts per market, UTC hour of creation and reason.
 
     Rows are windowed by event time (``creation_timestamp``); hour windows
     are aligned to the epoch, hence to UTC hours.  Copies of a contact are
-    dropped by ``contact_id`` before counting.  With ``late_tolerance``
-    unset, nothing is dropped as late and de-duplication state keeps every
-    contact id; with e.g. ``"2 days"`` a watermark bounds both states and
-    rows later than that are ignored.
+    dropped by ``contact_id`` before counting.  Nothing
+    is dropped as late, so the state keeps every contact id.
     """
     rows = contacts.select("contact_id", "global_entity_id", "creation_timestamp", "contact_reason_l3")
-    if late_tolerance:
-        rows = (rows.withWatermark("creation_timestamp", late_tolerance)
-                .dropDuplicatesWithinWatermark(["contact_id"]))
-    else:
-        rows = rows.dropDuplicates(["contact_id"])
+    rows = rows.dropDuplicates(["contact_id"])
     hourly = F.window("creation_timestamp", "1 hour")
     return (rows.groupBy("global_entity_id", hourly.alias("_w"), "contact_reason_l3")
             .agg(F.count("*").alias("contacts"))
@@ -139,9 +130,8 @@ def run_contact_latency(spark: SparkSession, root: str, location: str, entity: s
 
 
 def run_hourly_contact_counts(spark: SparkSession, root: str, location: str,
-                              late_tolerance: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     stream = read_stream(spark, root, "contacts", SCHEMAS["contacts"], max_files_per_trigger)
-    feed = hourly_contact_counts_feed(stream, late_tolerance)
+    feed = hourly_contact_counts_feed(stream)
     run_upsert(feed, _sink(location), _checkpoint(location))
     return read_upserts(spark, _sink(location), feed.schema, HOURLY_KEYS)

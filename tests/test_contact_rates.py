@@ -44,7 +44,7 @@ def test_lateness_contact_rate_counts_each_order_once(spark):
 def test_weekly_contact_rate_keeps_orders_without_contacts(spark):
     monday, sunday, next_monday = dt.date(2024, 3, 4), dt.date(2024, 3, 10), dt.date(2024, 3, 11)
     orders = spark.createDataFrame([
-        ("o1", "M1", monday, "dmart", True), ("o2", "M1", sunday, "dmart", True),
+        ("o1", "M1", monday, "kitchens", True), ("o2", "M1", sunday, "restaurants", True),
         ("o3", "M1", next_monday, None, True), ("o4", "M1", monday, "dmart", False),
     ], "code string, global_entity_id string, ordered_at_date_local date, "
        "business_type_apac string, is_valid_order boolean")
@@ -54,5 +54,5 @@ def test_weekly_contact_rate_keeps_orders_without_contacts(spark):
     ], "contact_id string, global_entity_id string, order_id string, stakeholder string")
     t = Tables.of(spark, platform_orders=orders, contacts=contacts)
     got = sorted((r["week_start"], r["vertical_group"], r["valid_orders"], r["contacted_orders"],
-                  r["contacts"], r["contact_rate"]) for r in weekly_contact_rate(t).collect())
-    assert got == [(monday, "dmart", 2, 1, 2, 0.5), (next_monday, None, 1, 0, 0, 0.0)]
+                  r["contacts"], r["contact_rate"], r["contacts_per_order"]) for r in weekly_contact_rate(t).collect())
+    assert got == [(monday, "restaurants", 2, 1, 2, 0.5, 1.0), (next_monday, None, 1, 0, 0, 0.0, 0.0)]

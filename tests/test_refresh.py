@@ -23,3 +23,12 @@ def test_refresh_keeps_history_and_rewrites_window(spark, sf001):
     again = spark_rows(refresh_seamless_delivery(
         Tables(spark, sf001, frames={"logistics_orders": recent}), target))
     assert again == full
+
+
+def test_refresh_clears_dates_without_rows(spark, sf001):
+    target = tempfile.mkdtemp(prefix="cxlens-refresh-") + "/seamless_delivery"
+    before = spark_rows(refresh_seamless_delivery(Tables(spark, sf001), target))
+    emptied = max(r[-1] for r in before)
+    left = Tables(spark, sf001)["logistics_orders"].where(F.col("created_date") != F.lit(emptied))
+    after = spark_rows(refresh_seamless_delivery(Tables(spark, sf001, frames={"logistics_orders": left}), target))
+    assert after == [r for r in before if r[-1] != emptied]

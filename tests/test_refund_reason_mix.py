@@ -29,6 +29,5 @@ def test_orders_take_their_earliest_customer_contact_reason(spark):
     assert got == sorted([
         (dt.date(2024, 1, 1), "missing item", 1, 8.0, 0.8),
         (dt.date(2024, 1, 1), "late", 1, 2.0, 0.2),
-        (dt.date(2024, 1, 1), None, 1, 0.0, 0.0),
         (dt.date(2024, 2, 1), "missing item", 1, 1.0, 1.0),
     ], key=lambda r: (r[0], str(r[1])))

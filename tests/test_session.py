@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from cxlens.session import checkpoint_root, state_folder
 
 
@@ -16,3 +18,15 @@ def test_lineage_checkpoints_go_below_the_configured_folder(spark):
     context_dir = spark.sparkContext.getCheckpointDir()
     assert context_dir is not None
     assert context_dir.replace("file:", "").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_missing_folder_is_an_error():
+    class Conf:
+        def get(self, key, default):
+            return default
+
+    class Session:
+        conf = Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session())

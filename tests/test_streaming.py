@@ -68,12 +68,3 @@ def test_late_leg_alerts_once_per_leg(spark, sf001):
     keys = [r[:3] for r in final]
     assert len(keys) == len(set(keys))
     assert all(r[4] > 40 for r in final)
-
-
-def test_hourly_counts_with_late_tolerance_bound_state(spark, sf001):
-    """With a watermark the feed still counts every on-time contact exactly once."""
-    dst = tempfile.mkdtemp(prefix="cxlens-stream-src-")
-    location = tempfile.mkdtemp(prefix="cxlens-stream-state-")
-    land(sf001, dst, "contacts", 1, pq.read_table(os.path.join(sf001, "contacts.parquet")))
-    got = spark_rows(feeds.run_hourly_contact_counts(spark, dst, location, late_tolerance="3650 days"))
-    assert got == duck_rows(duck(sf001), reference_sql("hourly_contact_counts_stream"))

@@ -29,13 +29,13 @@ def _tables(spark):
 
 def test_counts_each_valid_order_once_and_only_refunds(spark):
     got = {r["vendor_code"]: tuple(r)[1:] for r in vendor_refund_rate(_tables(spark)).collect()}
-    assert got == {"v1": ("Shop", 3, 1, 10.3, 1 / 3), "v2": (None, 1, 1, 0.0, 1.0)}
+    assert got == {"v1": ("Shop", 3, 1, 10.3, 1 / 3), "v2": (None, 1, 0, 0.0, 0.0)}
 
 
 def test_date_range_keeps_orders_placed_inside_it(spark):
     df = vendor_refund_rate(_tables(spark), start=dt.date(2024, 2, 1))
     got = {r["vendor_code"]: (r["valid_orders"], r["refunded_orders"]) for r in df.collect()}
-    assert got == {"v1": (1, 0), "v2": (1, 1)}
+    assert got == {"v1": (1, 0), "v2": (1, 0)}
     df = vendor_refund_rate(_tables(spark), end=dt.date(2024, 1, 31))
     got = {r["vendor_code"]: (r["valid_orders"], r["refunded_orders"]) for r in df.collect()}
     assert got == {"v1": (2, 1)}
