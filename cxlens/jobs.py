@@ -4,8 +4,8 @@ Every job has the signature ``job(spark, root) -> DataFrame``: ``root`` is
 a folder holding one ``<table>.parquet`` per table.  A report runs with the
 defaults of ``cxlens.params``, and takes the keywords of its function in
 ``cxlens.plans`` to change them, such as ``as_of`` or ``entity``.  Most jobs
-run when the caller acts on the returned DataFrame; the streams, the refresh,
-the account groups, the review sheet and the model run at once.
+run when the caller acts on the returned DataFrame; the streams, the stored
+tables, the account groups, the review sheet and the model run at once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from cxlens.operators import orders as order_ops
 from cxlens.operators import refunds as refund_ops
 from cxlens.operators import risk as risk_ops
 from cxlens.operators import support as support_ops
-from cxlens.plans import approx, csat, darkstore, delivery, genuine, ratings, refunds, risk, support
+from cxlens.plans import approx, csat, darkstore, delivery, experience, genuine, ratings, refund_audits, refunds, risk, support
 from cxlens.session import state_folder
 from cxlens.sources import Tables
 from cxlens.streaming import feeds
@@ -87,7 +87,7 @@ def local_order_times(spark: SparkSession, root: str) -> DataFrame:
 
 def distance_classes(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return delivery_ops.distance_classes(t["logistics_orders"], t.lookup("markets"))
+    return delivery_ops.distance_classes(t["logistics_orders"], t["markets"])
 
 
 def seamless_delivery(spark: SparkSession, root: str, **options) -> DataFrame:
@@ -128,6 +128,15 @@ def campaign_delay_refunds(spark: SparkSession, root: str, **options) -> DataFra
     return delivery.campaign_delay_refunds(_t(spark, root), **options)
 
 
+def order_experience_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the stored table of order experiences in the shared checkpoint folder and returns it."""
+    return experience.store_order_experience(_t(spark, root), _state(spark, "tables", "order_experience", root))
+
+
+def reorder_after_experience(spark: SparkSession, root: str, **options) -> DataFrame:
+    return experience.reorder_after_experience(_t(spark, root), **options)
+
+
 # Support ------------------------------------------------------------------
 
 def support_touched_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +258,18 @@ def refund_shares(spark: SparkSession, root: str, **options) -> DataFrame:
     return refunds.refund_shares(_t(spark, root), **options)
 
 
+def over_refunded_orders(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refund_audits.over_refunded_orders(_t(spark, root), **options)
+
+
+def sku_refund_rate(spark: SparkSession, root: str, **options) -> DataFrame:
+    return refund_audits.sku_refund_rate(_t(spark, root), **options)
+
+
+def refund_complaint_audit(spark: SparkSession, root: str) -> DataFrame:
+    return refund_audits.refund_complaint_audit(_t(spark, root))
+
+
 def order_sku_lists(spark: SparkSession, root: str) -> DataFrame:
     return refund_ops.order_sku_lists(_t(spark, root)["order_items"], days_back(AS_OF, 20))
 
@@ -311,6 +332,14 @@ def flagged_customer_review(spark: SparkSession, root: str, **options) -> DataFr
     return risk.flagged_customer_review(_t(spark, root), **options)
 
 
+def red_filter_false_positives(spark: SparkSession, root: str, **options) -> DataFrame:
+    return risk.red_filter_false_positives(_t(spark, root), **options)
+
+
+def linked_group_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return refund_audits.linked_group_refunds(_t(spark, root))
+
+
 def linked_account_groups(spark: SparkSession, root: str) -> DataFrame:
     return linking.linked_account_groups(_t(spark, root)["customer_profiles"])
 

@@ -115,8 +115,7 @@ def distance_class(distance_m: Column, threshold_km: Column) -> Column:
 def distance_classes(logistics_orders: DataFrame, markets: DataFrame) -> DataFrame:
     """Distance class of each primary leg against its country's threshold.
 
-    ``markets`` is a lookup of one row per market; callers pass it marked
-    for broadcast once its size is checked.
+    ``markets`` is a lookup of one row per market.
     """
     legs = logistics_orders.select(
         F.col("entity.id").alias("global_entity_id"), "platform_order_code", "country_code",

@@ -8,7 +8,9 @@
 * ``ratings``   -- recent rating comments, vendor summaries.
 * ``csat``      -- survey scores beside claim status, order comments.
 * ``darkstore`` -- dark-store order dossier.
-* ``risk``      -- fraud false-positive review sheet.
+* ``risk``      -- fraud false-positive review sheet, red-filter false positives.
+* ``experience`` -- stored table of order experiences, reorders after them.
+* ``refund_audits`` -- overpaid orders, refund-prone items, unbacked refunds, account rings.
 * ``approx``    -- sketch-based aggregates for large ranges.
 * ``genuine``   -- genuine-customer scoring model.
 

@@ -2,8 +2,8 @@
 
 Join layout of the fact table: logistics legs, platform orders, support
 touches and stacking all meet on (market, order code), so one hash
-partitioning on that key serves the three joins.  The market lookup is a
-checked broadcast.  First-order detection is joined to platform orders on
+partitioning on that key serves the three joins.  The market lookup is
+small enough for Spark to broadcast.  First-order detection is joined to platform orders on
 (customer, order time) before they meet the legs.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +18,13 @@ from cxlens import params
 from cxlens.functions import flag, minutes_between, safe_ratio, wall_clock, week_start
 from cxlens.functions.dates import days_back, month_start_months_back, months_back
 from cxlens.operators.delivery import (any_leg_late, country_thresholds, distance_class,
-                                       indexed_legs, leg_delay_minutes, order_timing_columns,
-                                       primary_legs)
+                                       leg_delay_minutes, order_timing_columns, primary_legs)
 from cxlens.operators.orders import business_type_group, payment_class_by_code, vertical_group
 from cxlens.operators.risk import first_claim_status
 from cxlens.operators.support import (customer_contacts, recent_basket_updates,
                                       contact_touched_orders)
 from cxlens.sources import Tables, between_dates
+from cxlens.sources.stored import replace_dates, table_exists
 
 SEAMLESS_COLUMNS = (
     "uuid", "ordered_at_local", "ordered_at_date_local", "global_entity_id", "lg_zone_id",
@@ -77,15 +76,10 @@ def _seamless_rows(t: Tables, entity: str, entities, group: str, cutoff: dt.date
                     "created_date", "is_preorder", "timings",
                     F.explode_outer(primary_legs()).alias("_l")))
 
-    markets = t.lookup("markets")
+    markets = t["markets"]
     countries = (markets.where(F.col("management_entity") == F.lit(group))
                  .select("global_entity_id", F.col("name").alias("country")))
-    # Both frames derive from the markets lookup and have at most one row
-    # per market, so they are broadcast exactly when the lookup passed its
-    # row bound.
-    small = F.broadcast if t.fits_broadcast("markets") else (lambda df: df)
-    countries = small(countries)
-    thresholds = small(country_thresholds(markets))
+    thresholds = country_thresholds(markets)
 
     basket = (F.col("global_entity_id") == F.lit(entity)) & (F.size(recent_basket_updates(window_start)) > 0)
     session = ((F.col("global_entity_id") == F.lit(entity))
@@ -230,44 +224,14 @@ def refresh_seamless_delivery(t: Tables, target: str, entity: str = params.HOME,
     """Recompute the trailing window of the stored fact table in place.
 
     The stored table at ``target`` is partitioned by the logistics creation
-    date, the column the window is defined on.  The window's partitions are
-    overwritten with fresh rows (dynamic partition overwrite); partitions
-    before the cutoff are left untouched.  A stored date of the window that
-    has no rows any more is overwritten too: its partition then holds one
-    row without uuid, which marks it as empty and which readers of the files
-    leave out.  An absent table is first built from the whole history.
-    Returns the stored table without such marks.
-
-    The rows are rebalanced on the partition date before the write: adaptive
-    execution groups each date into few tasks, splits a date that holds a
-    large share of the rows into advisory-size pieces and merges small
-    ones, so each date gets a handful of evenly sized files instead of one
-    file per task.
+    date, the column the window is defined on.  Every date of the window is
+    replaced, also one that has no rows any more, and dates before the cutoff
+    are left untouched (see ``sources.stored``).  An absent table is first
+    built from the whole history.
     """
-    spark = t.spark
-    cutoff = month_start_months_back(as_of, months)
-    exists = _table_exists(spark, target)
-    rows = _seamless_rows(t, entity, entities, group, None if not exists else cutoff, 5, 15, 40,
-                          extra=("created_date",))
-    if exists:
-        # One row per stored date of the window, so their number is bounded.
-        stored = (spark.read.parquet(target).where(F.col("created_date") >= F.lit(cutoff))
-                  .select("created_date").distinct().collect())
-        marks = spark.createDataFrame([tuple(r) for r in stored], "created_date date")
-        rows = rows.unionByName(marks, allowMissingColumns=True)
-    writer = rows.hint("rebalance", "created_date").write.partitionBy("created_date").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).where(F.col("uuid").isNotNull())
-
-
-def _table_exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
+    cutoff = month_start_months_back(as_of, months) if table_exists(t.spark, target) else None
+    rows = _seamless_rows(t, entity, entities, group, cutoff, 5, 15, 40, extra=("created_date",))
+    return replace_dates(rows, target, "created_date", "uuid", cutoff)
 
 
 def cancellations_near_pickup(t: Tables, entity: str = params.HOME, zone: str = params.HOME_ZONE,

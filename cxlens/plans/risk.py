@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cxlens import params
+from cxlens.functions import flag, safe_ratio, week_start
 from cxlens.functions.dates import days_back
 from cxlens.operators.risk import (customer_contact_details, customer_risk_features,
-                                   order_basket_values, red_flag_claims)
+                                   order_basket_values, red_flag_claims, red_flag_test)
 from cxlens.plans.csat import order_csat_comments
 from cxlens.session import checkpoint_root
 from cxlens.sources import Tables
@@ -76,3 +77,26 @@ def flagged_customer_review(t: Tables, entity: str = params.HOME, as_of: dt.date
         F.col("avg_gmv").alias("last_6_months_avg_gmv"), "associated_customer_count",
         F.col("refund_rate").alias("last_6_months_refund_percentage"), "incident_rate",
         "initial_gfv_local", "csat_comments")
+
+
+def red_filter_false_positives(t: Tables, reason: str = "Post-Delivery") -> DataFrame:
+    """How often the red filter hits customers whom reviewers found genuine, per market and week.
+
+    Counts the post-delivery claims of reviewed customers, each once.
+    ``false_positive_rate`` is the flagged share of genuine customers' claims,
+    ``false_alarm_share`` the genuine customers' share of flagged claims; each
+    is NULL without such claims.
+    """
+    reviewed = (t["customer_profiles"].where(F.col("is_labelled") & F.col("is_genuine").isNotNull())
+                .groupBy("global_entity_id", F.col("code").alias("customer_id"))
+                .agg(F.bool_or("is_genuine").alias("is_genuine")))
+    claims = (t["claim_intents"].where(F.col("contact_reason_l1") == F.lit(reason))
+              .select("global_entity_id", "customer_id", week_start("created_date_localtime").alias("week_start"),
+                      flag(red_flag_test()).alias("is_flagged")))
+    return (claims.join(reviewed, ["global_entity_id", "customer_id"])
+            .groupBy("global_entity_id", "week_start")
+            .agg(F.count("*").alias("claims"), F.count_if("is_flagged").alias("flagged"),
+                 F.count_if("is_genuine").alias("genuine"),
+                 F.count_if(F.col("is_flagged") & F.col("is_genuine")).alias("false_positives"))
+            .withColumn("false_positive_rate", safe_ratio("false_positives", "genuine"))
+            .withColumn("false_alarm_share", safe_ratio("false_positives", "flagged")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cxlens import params
@@ -184,8 +184,7 @@ def repeat_contact_rate(t: Tables, within: str = "24 hours") -> DataFrame:
          .select("global_entity_id", F.col("order_id").alias("order_code"), "contact_id",
                  "creation_timestamp")
          .distinct())
-    first = c.groupBy(*key).agg(F.min("creation_timestamp").alias("first_at"))
-    soon = (c.join(first, key)
+    soon = (c.withColumn("first_at", F.min("creation_timestamp").over(Window.partitionBy(*key)))
             .where(F.col("creation_timestamp") <= F.col("first_at") + F.expr(f"INTERVAL {within}")))
     per_order = soon.groupBy(*key, "first_at").agg(F.count_distinct("contact_id").alias("_n"))
     return (per_order.groupBy("global_entity_id", week_start(utc_date("first_at")).alias("week_start"))

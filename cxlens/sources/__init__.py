@@ -1,8 +1,6 @@
-"""Table loading: explicit schemas, market and date scoping, checked lookups."""
+"""Table loading with explicit schemas, date ranges, and stored tables."""
 
 from cxlens.sources.schemas import SCHEMAS
-from cxlens.sources.tables import (Tables, as_date, between_dates, in_entity,
-                                   scan_entity_window, since, table_path)
+from cxlens.sources.tables import Tables, as_date, between_dates, table_path
 
-__all__ = ["SCHEMAS", "Tables", "as_date", "between_dates", "in_entity",
-           "scan_entity_window", "since", "table_path"]
+__all__ = ["SCHEMAS", "Tables", "as_date", "between_dates", "table_path"]

@@ -46,6 +46,7 @@ SCHEMAS: dict[str, str] = {
         "is_pdc_refunded_or_compensated boolean, is_pdc_refunded boolean, "
         "is_reactive_comp boolean, is_compensated boolean, experiment_name string, "
         "experiment_id string"),
+    "refund_reasons": "event_id string, refund_reason string",
     "csat_responses": (
         "ticket_id string, global_entity_id string, pd_order_code string, "
         "response_date_local date, created_date_local date, created_date_utc date, ccr3 string, "
@@ -71,7 +72,3 @@ SCHEMAS: dict[str, str] = {
         "is_labelled boolean, is_genuine boolean, "
         "snapshots array<struct<snapshot_date_utc:date, associated_customer_count:bigint>>"),
 }
-
-# Lookups that are small by construction: one row per market.  Reports
-# broadcast them after checking the row count against this bound.
-LOOKUP_ROW_LIMITS: dict[str, int] = {"markets": 10_000}
