@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 def in_blocks(members: DataFrame, member: str, block_rows: int) -> DataFrame:
     """Adds ``low`` and ``high``: every two rows of a ``bucket`` share a pair of blocks.
 
-    A bucket of more than ``block_rows`` rows, or a thousandth of all, is cut
-    into blocks by the hash of ``member``, and each row goes to every pair
-    that its ``own`` block is in.  Fewer than a thousand buckets can be that
-    large, so their sizes are broadcast.
+    A bucket of more than ``block_rows`` rows is cut into blocks by the hash
+    of ``member``, and each row goes to every pair that its ``own`` block is
+    in.  So no task has to hold more than two blocks, however large a bucket
+    is.  The sizes of large buckets are broadcast up to a million of them.
     """
-    total = members.count()
-    most = max(block_rows, total // 1000)
-    sizes = members.groupBy("bucket").count().filter(F.col("count") > most)
-    blocks = F.coalesce(F.ceil(F.col("count") / most), F.lit(1)).cast("int")
-    return (members.join(F.broadcast(sizes), "bucket", "left")
+    sizes = members.groupBy("bucket").count().filter(F.col("count") > block_rows).checkpoint()
+    if sizes.count() <= 1_000_000:
+        sizes = F.broadcast(sizes)
+    blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1)).cast("int")
+    return (members.join(sizes, "bucket", "left")
             .withColumn("blocks", blocks)
             .withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -156,7 +156,7 @@ def _links(points: DataFrame, max_bits: int, block_rows: int) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
-                   block_rows: int = 4096) -> DataFrame:
+                   block_rows: int = 65536) -> DataFrame:
     """doc_id, fingerprint and component_id of every row of ``docs``.
 
     Documents link if their fingerprints differ in ``max_bits`` bits at most;
