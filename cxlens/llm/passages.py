@@ -1,6 +1,6 @@
 """Removing long passages that recur, word for word or nearly, across a corpus.
 
-A passage is a line of many words.  MinHash signatures of its word shingles
+A passage is a line of many words, or a run of short lines that has as many.  MinHash signatures of its word shingles
 are cut into bands, and passages that collide in a band meet in a task, which
 verifies the exact Jaccard similarity of their shingles.  Of every component
 of similar passages the first occurrence stays.
@@ -21,14 +21,31 @@ from cxlens.llm.lines import remove_lines, row_key
 from cxlens.session import checkpoint_root
 
 
-def shingled(line: str, shingle_words: int, least_words: int) -> tuple[int, np.ndarray] | None:
-    """A key of a line's words, A-Z in lower case, and the set of 32-bit hashes of its shingles.
+def long_passages(text: str, least_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """First line, last line and words, A-Z in lower case, of every passage of enough words.
 
-    None if the line has fewer words.
+    A long line is a passage by itself.  Shorter lines gather until they have
+    enough words; a long or blank line ends the run, so that a passage is cut
+    the same way wherever it stands between such lines.
     """
-    words = line.encode().lower().split()
-    if len(words) < max(least_words, shingle_words):
-        return None
+    held: list[bytes] = []
+    first = 0
+    for k, line in enumerate(text.encode().lower().split(b"\n")):
+        words = line.split()
+        if not words or len(words) >= least_words:
+            held = []
+            if words:
+                yield k, k, words
+            continue
+        first = first if held else k
+        held = held + words
+        if len(held) >= least_words:
+            yield first, k, held
+            held = []
+
+
+def shingled(words: list[bytes], shingle_words: int) -> tuple[int, np.ndarray]:
+    """A key of a passage's words, and the set of 32-bit hashes of its shingles."""
     joined = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = [0, *(ends[:-1] + 1).tolist()]
@@ -78,26 +95,25 @@ def similar_sets(sets: list[np.ndarray], least_similarity: float) -> np.ndarray:
 
 
 def _passages(docs: DataFrame, shingle_words: int, least_words: int, bands: int, rows: int) -> DataFrame:
-    """Every line of enough words: its place, a key of its shingles, their hashes and band keys."""
+    """Every passage: its place, a key of its words, the hashes of its shingles and band keys."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = BandedMinHash(bands, rows)
         for batch in batches:
             found = []
             for doc_id, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                for line, words in enumerate((text.as_py() or "").split("\n")):
-                    if passage := shingled(words, shingle_words, least_words):
-                        key, hashes = passage
-                        found.append((doc_id, row, line, key, hashes.view(np.int32), minhash.keys(hashes)))
+                for first, last, words in long_passages(text.as_py() or "", max(least_words, shingle_words)):
+                    key, hashes = shingled(words, shingle_words)
+                    found.append((doc_id, row, first, last, key, hashes.view(np.int32), minhash.keys(hashes)))
             for k in range(0, len(found), 10_000):
-                ids, keys, lines, sets, hashes, banded = zip(*found[k:k + 10_000])
+                ids, keys, firsts, lasts, sets, hashes, banded = zip(*found[k:k + 10_000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(lines, pa.int32()),
+                    [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32()),
                      pa.array(sets, pa.int64()), pa.array(hashes, pa.list_(pa.int32())), pa.array(banded, pa.list_(pa.int64()))],
-                    ["doc_id", "row", "line", "passage", "hashes", "bands"])
+                    ["doc_id", "row", "line", "last", "passage", "hashes", "bands"])
 
     return docs.select(docs["doc_id"].cast("long"), row_key(docs), docs["text"]).mapInArrow(
-        find, "doc_id long, row long, line int, passage long, hashes array<int>, bands array<long>")
+        find, "doc_id long, row long, line int, last int, passage long, hashes array<int>, bands array<long>")
 
 
 def _colliding(passages: DataFrame) -> DataFrame:
@@ -152,12 +168,13 @@ def _similar(passages: DataFrame, least_similarity: float, block_rows: int) -> D
 def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words: int = 5,
                            least_similarity: float = 0.8, bands: int = 10, rows: int = 3,
                            block_rows: int = 4096) -> DataFrame:
-    """``docs`` without lines of ``least_words`` words or more that repeat an earlier line.
+    """``docs`` without passages of ``least_words`` words or more that repeat an earlier one.
 
-    Two lines are alike if their sets of ``shingle_words``-word shingles have a
+    Passages are whole lines, or runs of shorter lines (see long_passages).
+    Two are alike if their sets of ``shingle_words``-word shingles have a
     Jaccard similarity of at least ``least_similarity``; likeness carries over
-    from line to line.  The line with the smallest doc_id and line number stays,
-    a null doc_id coming first.  With 10 bands of 3 rows, alike lines meet with
+    from one to the next.  The one with the smallest doc_id and line number
+    stays, a null doc_id coming first.  With 10 bands of 3 rows, alike passages meet with
     a chance of 99.9 % at a similarity of 0.8, and more above it.  Null, empty
     and short texts stay as they are.  Identical rows, doc_id included, count
     as one document.  All columns stay, and n_removed_lines is added, or replaced.
@@ -165,11 +182,12 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words
     checkpoint_root(docs.sparkSession)
     passages = _passages(docs, shingle_words, least_words, bands, rows).checkpoint()
     components = connected_components(_similar(passages, least_similarity, block_rows)).checkpoint()
-    places = passages.select("passage", F.struct("doc_id", "row", "line").alias("place"))
+    places = passages.select("passage", F.struct("doc_id", "row", "line").alias("place"), "last")
     grouped = (places.join(components, F.col("passage") == F.col("node"), "left")
-               .select("place", F.coalesce("component", "passage").alias("alike")).checkpoint())
+               .select("place", "last", F.coalesce("component", "passage").alias("alike")).checkpoint())
     first = (grouped.groupBy("alike").agg(F.min("place").alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n").checkpoint())
-    marked = (grouped.join(first, "alike").filter("place > first").groupBy("place.row")
-              .agg(F.collect_set("place.line").alias("lines")))
+    marked = (grouped.join(first, "alike").filter("place > first")
+              .select("place.row", F.explode(F.sequence("place.line", "last")).alias("line"))
+              .groupBy("row").agg(F.collect_set("line").alias("lines")))
     return remove_lines(docs, marked)

@@ -48,6 +48,13 @@ def test_passages_that_nearly_repeat_go_but_for_the_first(documents):
     assert drop_repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_passages_of_short_lines_go_and_their_neighbours_stay(spark):
+    passage = "\n".join(prose(seed, 18) for seed in (50, 51, 52))
+    texts = ["own heading\n\n" + passage, prose(60, 80) + "\n" + passage + "\n\nown end", prose(61, 30) + "\n" + prose(62, 10)]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert got == {0: texts[0], 1: prose(60, 80) + "\n\nown end", 2: texts[2]}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
