@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without long lines that nearly repeat an earlier one."""
+    """All documents, without long passages that repeat an earlier one, or lines that nearly do."""
     return _as_documents(passages.drop_repeated_passages(docs))
 
 

@@ -1,7 +1,9 @@
 """Removing long passages that recur, word for word or nearly, across a corpus.
 
-A passage is a line of many words, or a run of short lines that has as many.  MinHash signatures of its word shingles
-are cut into bands, and passages that collide in a band meet in a task, which
+Runs of words that recur exactly are found wherever they stand (see
+word_runs).  For those that recur nearly, a passage is a line of many words,
+or a run of short lines that has as many.  MinHash signatures of its word
+shingles are cut into bands, and passages that collide in a band meet in a task, which
 verifies the exact Jaccard similarity of their shingles.  Of every component
 of similar passages the first occurrence stays.
 """
@@ -17,40 +19,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cxlens.llm.components import connected_components, in_blocks, unite
-from cxlens.llm.lines import remove_lines, row_key
+from cxlens.llm.lines import row_key
+from cxlens.llm.word_runs import key_filter, maybe_in, remove_runs, repeated_runs
 from cxlens.session import checkpoint_root
 
 
 def long_passages(text: str, least_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
-    """First line, last line and words, A-Z in lower case, of every passage of enough words.
+    """Places of the first word and after the last, and words, A-Z in lower case, of every passage of enough words.
 
     A long line is a passage by itself.  Shorter lines gather until they have
     enough words; a long or blank line ends the run, so that a passage is cut
     the same way wherever it stands between such lines.
     """
     held: list[bytes] = []
-    first = 0
-    for k, line in enumerate(text.encode().lower().split(b"\n")):
+    end = 0
+    for line in text.encode().lower().split(b"\n"):
         words = line.split()
+        end += len(words)
         if not words or len(words) >= least_words:
             held = []
             if words:
-                yield k, k, words
+                yield end - len(words), end, words
             continue
-        first = first if held else k
         held = held + words
         if len(held) >= least_words:
-            yield first, k, held
+            yield end - len(held), end, held
             held = []
 
 
-def shingled(words: list[bytes], shingle_words: int) -> tuple[int, np.ndarray]:
-    """A key of a passage's words, and the set of 32-bit hashes of its shingles."""
+def passage_key(words: list[bytes]) -> int:
+    """Tells passages apart by their words."""
+    return xxhash.xxh64_intdigest(b" ".join(words))
+
+
+def shingled(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """The set of 32-bit hashes of a passage's shingles."""
     joined = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = [0, *(ends[:-1] + 1).tolist()]
     hashes = [xxhash.xxh32_intdigest(joined[a:b]) for a, b in zip(starts, ends[shingle_words - 1:].tolist())]
-    return xxhash.xxh64_intdigest(joined) - (1 << 63), np.unique(np.array(hashes, dtype=np.uint32))
+    return np.unique(np.array(hashes, dtype=np.uint32))
 
 
 class BandedMinHash:
@@ -95,25 +103,42 @@ def similar_sets(sets: list[np.ndarray], least_similarity: float) -> np.ndarray:
 
 
 def _passages(docs: DataFrame, shingle_words: int, least_words: int, bands: int, rows: int) -> DataFrame:
-    """Every passage: its place, a key of its words, the hashes of its shingles and band keys."""
+    """Every passage: its place, a key of its words and band keys."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = BandedMinHash(bands, rows)
         for batch in batches:
             found = []
             for doc_id, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                for first, last, words in long_passages(text.as_py() or "", max(least_words, shingle_words)):
-                    key, hashes = shingled(words, shingle_words)
-                    found.append((doc_id, row, first, last, key, hashes.view(np.int32), minhash.keys(hashes)))
+                for start, stop, words in long_passages(text.as_py() or "", max(least_words, shingle_words)):
+                    found.append((doc_id, row, start, stop, passage_key(words), minhash.keys(shingled(words, shingle_words))))
             for k in range(0, len(found), 10_000):
-                ids, keys, firsts, lasts, sets, hashes, banded = zip(*found[k:k + 10_000])
+                ids, keys, starts, stops, passages, banded = zip(*found[k:k + 10_000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32()),
-                     pa.array(sets, pa.int64()), pa.array(hashes, pa.list_(pa.int32())), pa.array(banded, pa.list_(pa.int64()))],
-                    ["doc_id", "row", "line", "last", "passage", "hashes", "bands"])
+                    [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
+                     pa.array(np.array(passages, dtype=np.uint64).view(np.int64)), pa.array(banded, pa.list_(pa.int64()))],
+                    ["doc_id", "row", "start", "stop", "passage", "bands"])
 
     return docs.select(docs["doc_id"].cast("long"), row_key(docs), docs["text"]).mapInArrow(
-        find, "doc_id long, row long, line int, last int, passage long, hashes array<int>, bands array<long>")
+        find, "doc_id long, row long, start int, stop int, passage long, bands array<long>")
+
+
+def _shingle_sets(docs: DataFrame, needed: DataFrame, shingle_words: int, least_words: int) -> DataFrame:
+    """passage and the hashes of its shingles, for the passages in ``needed``."""
+    wanted = key_filter(needed.select(F.col("passage").alias("key")))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for text in batch.column(0):
+                passages = [words for _, _, words in long_passages(text.as_py() or "", max(least_words, shingle_words))]
+                keys = np.array([passage_key(words) for words in passages], dtype=np.uint64)
+                for k in np.flatnonzero(maybe_in(wanted.value, keys)).tolist():
+                    found[keys[k]] = shingled(passages[k], shingle_words).view(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(np.array([*found], dtype=np.uint64).view(np.int64)),
+                                              pa.array([*found.values()], pa.list_(pa.int32()))], ["passage", "hashes"])
+
+    return docs.select("text").mapInArrow(find, "passage long, hashes array<int>").join(needed, "passage")
 
 
 def _colliding(passages: DataFrame) -> DataFrame:
@@ -132,7 +157,8 @@ def _colliding(passages: DataFrame) -> DataFrame:
     return colliding.join(chosen, "bucket").checkpoint()
 
 
-def _similar(passages: DataFrame, least_similarity: float, block_rows: int) -> DataFrame:
+def _similar(docs: DataFrame, passages: DataFrame, shingle_words: int, least_words: int, least_similarity: float,
+             block_rows: int) -> DataFrame:
     """Edges that connect all colliding passages of enough similarity."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +184,7 @@ def _similar(passages: DataFrame, least_similarity: float, block_rows: int) -> D
 
     colliding = _colliding(passages)
     needed = colliding.select("passage").distinct().checkpoint()
-    sets = passages.select("passage", "hashes").join(needed, "passage").distinct().checkpoint()
+    sets = _shingle_sets(docs, needed, shingle_words, least_words).distinct().checkpoint()
     members = in_blocks(colliding, "passage", block_rows).select("bucket", "low", "high", "passage").checkpoint()
     keys = ["bucket", "low", "high"]
     return (members.join(sets, "passage").select(*keys, "passage", "hashes").repartition(*keys)
@@ -170,24 +196,27 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words
                            block_rows: int = 4096) -> DataFrame:
     """``docs`` without passages of ``least_words`` words or more that repeat an earlier one.
 
-    Passages are whole lines, or runs of shorter lines (see long_passages).
-    Two are alike if their sets of ``shingle_words``-word shingles have a
-    Jaccard similarity of at least ``least_similarity``; likeness carries over
-    from one to the next.  The one with the smallest doc_id and line number
-    stays, a null doc_id coming first.  With 10 bands of 3 rows, alike passages meet with
-    a chance of 99.9 % at a similarity of 0.8, and more above it.  Null, empty
-    and short texts stay as they are.  Identical rows, doc_id included, count
-    as one document.  All columns stay, and n_removed_lines is added, or replaced.
+    Exact repeats go wherever they stand in a line or text, with the words on
+    either side kept (see repeated_runs).  Near repeats are whole lines, or runs
+    of shorter lines (see long_passages): two are alike if their sets of
+    ``shingle_words``-word shingles have a Jaccard similarity of at least
+    ``least_similarity``; likeness carries over from one to the next.  The one
+    with the smallest doc_id and place stays, a null doc_id coming first.  With
+    10 bands of 3 rows, alike passages meet with a chance of 99.9 % at a
+    similarity of 0.8, and more above it.  Null, empty and short texts stay as
+    they are.  Identical rows, doc_id included, count as one document.  All
+    columns stay, and n_removed_lines, the number of lines that went or lost
+    words, is added, or replaced.
     """
     checkpoint_root(docs.sparkSession)
+    exact = repeated_runs(docs, least_words)
     passages = _passages(docs, shingle_words, least_words, bands, rows).checkpoint()
-    components = connected_components(_similar(passages, least_similarity, block_rows)).checkpoint()
-    places = passages.select("passage", F.struct("doc_id", "row", "line").alias("place"), "last")
+    similar = _similar(docs, passages, shingle_words, least_words, least_similarity, block_rows)
+    components = connected_components(similar).checkpoint()
+    places = passages.select("passage", F.struct("doc_id", "row", "start").alias("place"), "stop")
     grouped = (places.join(components, F.col("passage") == F.col("node"), "left")
-               .select("place", "last", F.coalesce("component", "passage").alias("alike")).checkpoint())
+               .select("place", "stop", F.coalesce("component", "passage").alias("alike")).checkpoint())
     first = (grouped.groupBy("alike").agg(F.min("place").alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n").checkpoint())
-    marked = (grouped.join(first, "alike").filter("place > first")
-              .select("place.row", F.explode(F.sequence("place.line", "last")).alias("line"))
-              .groupBy("row").agg(F.collect_set("line").alias("lines")))
-    return remove_lines(docs, marked)
+    near = grouped.join(first, "alike").filter("place > first").select("place.row", "place.start", "stop")
+    return remove_runs(docs, exact.union(near))

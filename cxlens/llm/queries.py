@@ -60,7 +60,7 @@ def embedding_near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without long lines that nearly repeat one of an earlier document."""
+    """All documents without long passages that repeat an earlier one, or lines that nearly do."""
     return passages.drop_repeated_passages(_read(spark, root, "documents"))
 
 

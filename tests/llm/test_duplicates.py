@@ -55,6 +55,14 @@ def test_passages_of_short_lines_go_and_their_neighbours_stay(spark):
     assert got == {0: texts[0], 1: prose(60, 80) + "\n\nown end", 2: texts[2]}
 
 
+def test_passages_inside_different_long_lines_go(spark):
+    passage = prose(50, 54)
+    texts = [f"{prose(60, 90)} {passage} {prose(61, 70)}", f"own start\n{prose(62, 80)} {passage} {prose(63, 120)}\nown end",
+             f"{prose(64, 100)} twice {passage} within {passage} one text"]
+    got = {r.doc_id: (r.n_removed_lines, r.text) for r in drop_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert got == {0: (0, texts[0]), 1: (1, f"own start\n{prose(62, 80)} {prose(63, 120)}\nown end"), 2: (1, f"{prose(64, 100)} twice within one text")}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
