@@ -63,6 +63,13 @@ def test_passages_inside_different_long_lines_go(spark):
     assert got == {0: (0, texts[0]), 1: (1, f"own start\n{prose(62, 80)} {prose(63, 120)}\nown end"), 2: (1, f"{prose(64, 100)} twice within one text")}
 
 
+def test_passages_of_short_lines_go_whatever_stands_before_them(spark):
+    passage = "\n".join(prose(seed, 20) for seed in (50, 51, 52))
+    texts = [prose(60, 30) + "\n" + passage, prose(61, 10) + "\n" + passage + "\nown end"]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert got == {0: texts[0], 1: prose(61, 10) + "\nown end"}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
