@@ -70,6 +70,13 @@ def test_passages_of_short_lines_go_whatever_stands_before_them(spark):
     assert got == {0: texts[0], 1: prose(61, 10) + "\nown end"}
 
 
+def test_passages_of_short_paragraphs_go(spark):
+    passage = prose(50, 30) + "\n\n" + prose(51, 30)
+    texts = ["own heading\n\n" + passage, "another\n\n" + passage + "\n\nown end"]
+    got = {r.doc_id: (r.n_removed_lines, r.text) for r in drop_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert got == {0: (0, texts[0]), 1: (3, "another\n\n\nown end")}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
