@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.llm import host_rules, lines, manifest, merge_replay, packing, passages, quality, simhash, token_counts, toxicity, vectors, warc
+from cxlens.llm import host_rules, lines, merge_replay, packing, passages, quality, simhash, token_counts, toxicity, vectors, warc
 from cxlens.llm.calibration import fold
 from cxlens.session import state_folder
 
@@ -86,19 +85,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return _scored(quality.fit_quality(docs, _read(spark, root, "labels")), docs, 0.3)
 
 
-def document_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Merkle proof of every document, held against a copy in which every third text lost its capitals."""
-    docs = _read(spark, root, "documents")
-    digest = lambda text: manifest.row_digest(*[docs[c] for c in ("doc_id", "source", "lang", "n_chars")], text)
-    lowered = F.translate(docs["text"], string.ascii_uppercase, string.ascii_lowercase)
-    changed = F.crc32(docs["doc_id"].cast("string")) % 3 == 0
-    leaves = docs.select("doc_id", "lang", digest(docs["text"]).alias("leaf"), F.when(changed, digest(lowered)).alias("copy")).checkpoint()
-    proofs = manifest.merkle_proofs(leaves, "lang", "doc_id", "leaf", fanout=8)
-    folded = manifest.folded_root(F.coalesce("copy", "leaf"), F.col("steps"))
-    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
-                          folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root")))
-
-
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Archives all pages under the shared checkpoint folder, and reads every capture back through the index."""
     pages = _read(spark, root, "pages")
