@@ -22,7 +22,7 @@ from cxlens.operators import orders as order_ops
 from cxlens.operators import refunds as refund_ops
 from cxlens.operators import risk as risk_ops
 from cxlens.operators import support as support_ops
-from cxlens.plans import approx, csat, darkstore, delivery, experience, genuine, ratings, refund_audits, refunds, risk, support
+from cxlens.plans import approx, csat, darkstore, delivery, experience, genuine, ratings, refund_audits, refunds, risk, support, timelines
 from cxlens.session import state_folder
 from cxlens.sources import Tables
 from cxlens.streaming import feeds
@@ -137,6 +137,28 @@ def reorder_after_experience(spark: SparkSession, root: str, **options) -> DataF
     return experience.reorder_after_experience(_t(spark, root), **options)
 
 
+# Customers, vendors and zones through time ---------------------------------
+
+def contact_order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.contact_order_attribution(_t(spark, root))
+
+
+def zone_concurrent_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.zone_concurrent_deliveries(_t(spark, root))
+
+
+def support_sessions(spark: SparkSession, root: str, **options) -> DataFrame:
+    return timelines.support_sessions(_t(spark, root), **options)
+
+
+def time_to_next_order(spark: SparkSession, root: str, **options) -> DataFrame:
+    return timelines.time_to_next_order(_t(spark, root), **options)
+
+
+def vendor_lateness_shifts(spark: SparkSession, root: str, **options) -> DataFrame:
+    return timelines.vendor_lateness_shifts(_t(spark, root), **options)
+
+
 # Support ------------------------------------------------------------------
 
 def support_touched_orders(spark: SparkSession, root: str) -> DataFrame:

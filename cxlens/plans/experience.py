@@ -22,7 +22,7 @@ from cxlens.sources.stored import replace_dates
 ORDER = ["global_entity_id", "order_code"]
 
 
-def _minutes_late(logistics_orders: DataFrame) -> DataFrame:
+def minutes_late(logistics_orders: DataFrame) -> DataFrame:
     """Per order, actual minus promised delivery time; the largest of several."""
     return (order_timings(logistics_orders)
             .groupBy("global_entity_id", F.col("platform_order_code").alias("order_code"))
@@ -48,7 +48,7 @@ def order_experience(t: Tables) -> DataFrame:
               .agg(F.count("*").alias("claims")))
     rows = t["platform_orders"].select("id", "global_entity_id", F.col("code").alias("order_code"),
                                        F.col("ordered_at_date_local").alias("order_date"), "status_name")
-    for side in (_minutes_late(t["logistics_orders"]), contacts, refunds, surveys, claims):
+    for side in (minutes_late(t["logistics_orders"]), contacts, refunds, surveys, claims):
         rows = rows.join(side, ORDER, "left")
     known = lambda name, none: F.coalesce(name, F.lit(none)).alias(name)
     return rows.select("id", *ORDER, "order_date", "status_name", "minutes_late", known("customer_contacts", 0),
@@ -92,7 +92,7 @@ def reorder_after_experience(t: Tables, as_of: dt.date = params.AS_OF, days: int
     following = F.coalesce(F.min("at").over(later), F.col("next_block"))
     followed = (orders.join(firsts, ["customer_uuid", "block"], "left")
                 .withColumn("reordered", flag(following - F.col("at") <= period)).where("counts"))
-    late = (_minutes_late(t["logistics_orders"]).where(F.col("minutes_late") > F.lit(float(minutes)))
+    late = (minutes_late(t["logistics_orders"]).where(F.col("minutes_late") > F.lit(float(minutes)))
             .select(*ORDER, F.lit(True).alias("late")))
     paid = (t["refund_events"].where((F.col("refund_value_local") > 0) | (F.col("comp_value_local") > 0))
             .select(*ORDER).distinct().withColumn("paid", F.lit(True)))
