@@ -61,12 +61,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _shrunken_rates(checked: DataFrame) -> DataFrame:
     """host, rule and the mean of the host's failure rate under a beta prior.
 
-    The prior has the mean and variance of the rates of all hosts.  Where
-    these don't differ, it weighs as much as a thousand documents.
+    The prior has the mean of all hosts' rates, and their variance beyond what
+    chance alone gives hosts of their sizes.  Where nothing is left of it, the
+    prior weighs as much as a thousand documents.
     """
     counts = (checked.groupBy("host").agg(F.count("*").alias("n"), *[F.count_if(r).alias(r) for r in HOST_RULES])
               .unpivot(["host", "n"], [*HOST_RULES], "rule", "failed").withColumn("rate", F.col("failed") / F.col("n")))
-    mean, spread = F.avg("rate"), F.var_pop("rate")
+    mean, chance = F.avg("rate"), F.avg(1 / F.col("n"))
+    spread = F.try_divide(F.var_pop("rate") - mean * (1 - mean) * chance, 1 - chance)
     weight = F.when(spread > 0, F.least(F.greatest(mean * (1 - mean) / spread - 1, F.lit(1.0)), F.lit(1000.0))).otherwise(1000.0)
     prior = counts.groupBy("rule").agg(mean.alias("mean"), weight.alias("weight"))
     return counts.join(F.broadcast(prior), "rule").select(  # as many rows as there are rules

@@ -64,3 +64,19 @@ def test_quality_learns_repetition_from_labels(spark):
     assert held_out_accuracy(scored, labels, "quality", 0.3) > 0.97
     assert scored.filter("score between 0 and 1").count() == 902
     assert fit_quality(docs, labels.limit(0), waves=8).score(docs).count() == 902
+
+
+def _verdicts(spark, hosts):
+    """Kept documents of hosts given as (name, documents, failing documents); the failing ones are full of symbols."""
+    good, bad = " ".join(f"word{k}" for k in range(60)), " ".join(f"#{k}|*$" for k in range(60))
+    rows = [(n * 1000 + k, bad if k < failing else good, name) for n, (name, size, failing) in enumerate(hosts) for k in range(size)]
+    return {r.doc_id for r in host_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("kept").collect()}
+
+
+def test_single_failures_of_small_hosts_are_chance(spark):
+    assert len(_verdicts(spark, [(f"h{n}", 4, int(n % 50 == 0)) for n in range(500)])) == 2000
+
+
+def test_hosts_with_many_failures_lose_them_beside_small_hosts(spark):
+    kept = _verdicts(spark, [("bad", 200, 150), *[(f"h{n}", 4, 0) for n in range(1, 100)]])
+    assert kept == {*range(150, 200), *[n * 1000 + k for n in range(1, 100) for k in range(4)]}
