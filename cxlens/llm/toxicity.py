@@ -67,11 +67,11 @@ def features(text: str, learned: dict[str, float]) -> list[float]:
             text.count("!") / chars, text.count("?") / chars, len(DISGUISED.findall(text)) / n, math.log1p(n)]
 
 
-def learned_insults(sample: DataFrame, least_texts: int = 3, least_weight: float = 2.5, most: int = 2000) -> dict[str, float]:
+def learned_insults(sample: DataFrame, least_texts: int = 3, least_weight: float = 2.5) -> dict[str, float]:
     """Words and word beginnings that mark toxic texts, with the log of how much likelier they are there.
 
-    Counts distinct texts; copies count once.  ``most`` bounds what comes to
-    the driver.
+    Counts distinct texts; copies count once.  All such words come to the driver:
+    ``sample`` must be bounded, as it is in ``fit_toxicity``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def learned_insults(sample: DataFrame, least_texts: int = 3, least_weight: float
         return {}
     weight = F.log((F.col("toxic") + 0.1) / (total["toxic"] + 1)) - F.log((F.col("clean") + 0.1) / (total["clean"] + 1))
     marks = counted.withColumn("weight", weight).filter((F.col("weight") >= least_weight) & (F.col("unit") != ""))
-    return {r["unit"]: r["weight"] for r in marks.orderBy(F.desc("toxic"), "unit").limit(most).collect()}
+    return {r["unit"]: r["weight"] for r in marks.orderBy("unit").collect()}
 
 
 def _feature_column(text: Column, learned: dict[str, float]) -> Column:
