@@ -10,6 +10,7 @@ of similar passages the first occurrence stays.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from cxlens.llm.components import connected_components, in_blocks, unite
 from cxlens.llm.lines import row_key
 from cxlens.llm.word_runs import key_filter, maybe_in, remove_runs, repeated_runs
-from cxlens.session import checkpoint_root
+from cxlens.session import checkpoint_root, state_folder
 
 
 def long_passages(text: str, least_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
@@ -196,9 +197,10 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words
                            block_rows: int = 4096) -> DataFrame:
     """``docs`` without passages of ``least_words`` words or more that repeat an earlier one.
 
-    Exact repeats go wherever they stand in a line or text, with the words on
-    either side kept (see repeated_runs).  Near repeats are whole lines, or runs
-    of shorter lines (see long_passages): two are alike if their sets of
+    Near repeats go first.  In what is left, exact repeats go wherever they stand
+    in a line or text, with the words on either side kept (see repeated_runs).  So
+    a copy that went as part of a near repeat never counts as the one that stays.
+    Near repeats are whole lines, or runs of shorter lines (see long_passages): two are alike if their sets of
     ``shingle_words``-word shingles have a Jaccard similarity of at least
     ``least_similarity``; likeness carries over from one to the next.  The one
     with the smallest doc_id and place stays, a null doc_id coming first.  With
@@ -209,7 +211,6 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words
     words, is added, or replaced.
     """
     checkpoint_root(docs.sparkSession)
-    exact = repeated_runs(docs, least_words)
     passages = _passages(docs, shingle_words, least_words, bands, rows).checkpoint()
     similar = _similar(docs, passages, shingle_words, least_words, least_similarity, block_rows)
     components = connected_components(similar).checkpoint()
@@ -219,4 +220,9 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words
     first = (grouped.groupBy("alike").agg(F.min("place").alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n").checkpoint())
     near = grouped.join(first, "alike").filter("place > first").select("place.row", "place.start", "stop")
-    return remove_runs(docs, exact.union(near))
+    folder = state_folder(docs.sparkSession, "passages", uuid.uuid4().hex)
+    before = "_".join(["removed", *docs.columns])  # a name that no column has
+    remove_runs(docs, near).withColumnRenamed("n_removed_lines", before).write.parquet(folder)
+    left = docs.sparkSession.read.parquet(folder)
+    done = remove_runs(left, repeated_runs(left, least_words))
+    return done.withColumn("n_removed_lines", F.col("n_removed_lines") + F.col(f"`{before}`")).drop(before)

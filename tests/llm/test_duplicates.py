@@ -63,6 +63,14 @@ def test_passages_inside_different_long_lines_go(spark):
     assert got == {0: (0, texts[0]), 1: (1, f"own start\n{prose(62, 80)} {prose(63, 120)}\nown end"), 2: (1, f"{prose(64, 100)} twice within one text")}
 
 
+def test_a_passage_within_a_near_copy_is_not_lost(spark):
+    line, passage = prose(60, 900), prose(50, 54)
+    words = line.split()
+    texts = [line, " ".join([*words[:400], passage, *words[400:]]), f"{prose(61, 60)} {passage} {prose(62, 60)}"]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert got == {0: line, 1: "", 2: texts[2]}
+
+
 def test_passages_of_short_lines_go_whatever_stands_before_them(spark):
     passage = "\n".join(prose(seed, 20) for seed in (50, 51, 52))
     texts = [prose(60, 30) + "\n" + passage, prose(61, 10) + "\n" + passage + "\nown end"]
