@@ -22,7 +22,7 @@ from cxlens.operators import orders as order_ops
 from cxlens.operators import refunds as refund_ops
 from cxlens.operators import risk as risk_ops
 from cxlens.operators import support as support_ops
-from cxlens.plans import approx, csat, darkstore, delivery, experience, genuine, ratings, refund_audits, refunds, risk, support, timelines
+from cxlens.plans import approx, csat, darkstore, delivery, experience, findings, genuine, ratings, refund_audits, refunds, risk, support, timelines
 from cxlens.session import state_folder
 from cxlens.sources import Tables
 from cxlens.streaming import feeds
@@ -159,6 +159,29 @@ def vendor_lateness_shifts(spark: SparkSession, root: str, **options) -> DataFra
     return timelines.vendor_lateness_shifts(_t(spark, root), **options)
 
 
+# Patterns -------------------------------------------------------------------
+
+def claim_ring_core(spark: SparkSession, root: str, **options) -> DataFrame:
+    return findings.claim_ring_core(_t(spark, root), **options)
+
+
+def refunded_item_sets(spark: SparkSession, root: str, **options) -> DataFrame:
+    return findings.refunded_item_sets(_t(spark, root), **options)
+
+
+def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    return findings.complaint_terms(_t(spark, root))
+
+
+def promise_adjustments(spark: SparkSession, root: str, **options) -> DataFrame:
+    return findings.promise_adjustments(_t(spark, root), **options)
+
+
+def customer_count_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the daily sketches, then answers from what is stored."""
+    return approx.customer_counts(approx.store_customer_sketches(_t(spark, root), _state(spark, "tables", "customer_sketches", root)))
+
+
 # Support ------------------------------------------------------------------
 
 def support_touched_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -412,6 +435,10 @@ def late_leg_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.run_late_leg_alerts(spark, root, _state(spark, "streams", "late_leg_alerts", root))
 
 
+def late_contact_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.run_late_contact_alerts(spark, root, _state(spark, "streams", "late_contact_alerts", root))
+
+
 def hourly_contact_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.run_hourly_contact_counts(spark, root,
                                            _state(spark, "streams", "hourly_contact_counts", root))

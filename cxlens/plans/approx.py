@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cxlens.functions import month_start, week_start
 from cxlens.operators.delivery import order_timings
 from cxlens.sources import Tables
+from cxlens.sources.stored import replace_dates
 from cxlens.sources.tables import between_dates
 
 # Relative standard deviation asked of the distinct-count sketches.  At
@@ -25,6 +26,8 @@ from cxlens.sources.tables import between_dates
 DISTINCT_RSD = 0.01
 # Accuracy of the percentile summaries: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
+# 2 ** 13 registers: a relative standard deviation of 1.2%, in 4 kB at most.
+SKETCH_BITS = 13
 
 
 def approx_top_contact_reasons(t: Tables, k: int = 10) -> DataFrame:
@@ -77,3 +80,25 @@ def approx_weekly_contacting_customers(t: Tables, rsd: float = DISTINCT_RSD) ->
     return (t["contacts"]
             .groupBy("global_entity_id", week_start("created_date").alias("week_start"))
             .agg(F.approx_count_distinct("stakeholder_id", rsd).alias("customers")))
+
+
+def store_customer_sketches(t: Tables, target: str) -> DataFrame:
+    """Stores one sketch of the ordering customers per market and date; a rerun replaces the stored dates."""
+    daily = (t["platform_orders"].where(F.col("customer_uuid").isNotNull())
+             .groupBy("global_entity_id", F.col("ordered_at_date_local").alias("order_date"))
+             .agg(F.hll_sketch_agg("customer_uuid", F.lit(SKETCH_BITS)).alias("customers")))
+    return replace_dates(daily, target, "order_date")
+
+
+def customer_counts(sketches: DataFrame, ranges: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct customers over the days of each range that end with each stored date, from the sketches alone.
+
+    Merged sketches count a customer of several days once.  Each task merges
+    what it holds before the shuffle.
+    """
+    age = F.explode(F.sequence(F.lit(0), F.lit(max(ranges) - 1))).alias("age")
+    spread = sketches.select("global_entity_id", "order_date", "customers", age).withColumn("order_date", F.date_add("order_date", F.col("age")))
+    return (spread.groupBy("global_entity_id", "order_date")
+            .agg(*[F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("customers")))).alias(f"customers_{days}d")
+                   for days in ranges], F.min("age").alias("latest"))
+            .where("latest = 0").drop("latest"))

@@ -231,7 +231,7 @@ def refresh_seamless_delivery(t: Tables, target: str, entity: str = params.HOME,
     """
     cutoff = month_start_months_back(as_of, months) if table_exists(t.spark, target) else None
     rows = _seamless_rows(t, entity, entities, group, cutoff, 5, 15, 40, extra=("created_date",))
-    return replace_dates(rows, target, "created_date", "uuid", cutoff)
+    return replace_dates(rows, target, "created_date", cutoff)
 
 
 def cancellations_near_pickup(t: Tables, entity: str = params.HOME, zone: str = params.HOME_ZONE,

@@ -63,7 +63,7 @@ def store_order_experience(t: Tables, target: str) -> DataFrame:
     rows, those of months without orders included.
     """
     rows = order_experience(t)
-    stored = replace_dates(rows.withColumn("order_month", month_start("order_date")), target, "order_month", "id")
+    stored = replace_dates(rows.withColumn("order_month", month_start("order_date")), target, "order_month")
     return stored.select(rows.columns)
 
 

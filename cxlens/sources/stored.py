@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -19,27 +18,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def replace_dates(rows: DataFrame, target: str, date: str, key: str, start: dt.date | None = None) -> DataFrame:
+def replace_dates(rows: DataFrame, target: str, date: str, start: dt.date | None = None) -> DataFrame:
     """Writes ``rows`` over the stored dates from ``start`` on (all without one) and returns the stored table.
 
     The table at ``target`` is partitioned by the column ``date``, and only
     partitions are overwritten.  A stored date that has no rows any more is
-    overwritten too: its partition then holds one row without ``key``, which
-    marks it as empty and which readers of the files leave out.
+    overwritten with an empty file, so every reader of the folder sees exactly
+    the rows.  Which dates those are follows from the names of the files: a
+    date that the write replaced has new ones.
 
     Rows are rebalanced on the date before the write: adaptive execution
     splits a date that holds a large share of the rows and merges small ones,
     so each date gets a handful of evenly sized files.
     """
     spark = rows.sparkSession
-    if table_exists(spark, target):
-        stored = spark.read.parquet(target).select(date).distinct()
-        if start is not None:
-            stored = stored.where(F.col(date) >= F.lit(start))
-        # One row per stored date, so their number is bounded.  They are
-        # collected because the write below replaces the files they come from.
-        marks = spark.createDataFrame([tuple(r) for r in stored.collect()], f"{date} date")
-        rows = rows.unionByName(marks, allowMissingColumns=True)
+    old = set(spark.read.parquet(target).inputFiles()) if table_exists(spark, target) else set()
     (rows.hint("rebalance", date).write.partitionBy(date).option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").parquet(target))
-    return spark.read.parquet(target).where(F.col(key).isNotNull())
+    stored = spark.read.parquet(target)
+    left = {file.rsplit("/", 2)[1] for file in old.intersection(stored.inputFiles())} if old else set()
+    emptied = [folder for folder in left if start is None or f"{date}={start}" <= folder < f"{date}=_"]
+    if not emptied:
+        return stored
+    nothing = spark.createDataFrame([], rows.drop(date).schema)
+    for folder in emptied:
+        nothing.write.mode("overwrite").parquet(f"{target}/{folder}")
+    return spark.read.parquet(target)

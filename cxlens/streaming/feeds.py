@@ -63,6 +63,26 @@ def late_leg_alerts_feed(logistics_orders: DataFrame, minutes: float = 40) -> Da
             .dropDuplicates(list(LEG_ALERT_KEYS)))
 
 
+def late_contact_alerts_feed(logistics_orders: DataFrame, contacts: DataFrame, minutes: float = 40, hours: int = 24,
+                             delay: str = "7 days") -> DataFrame:
+    """Customer contacts within ``hours`` of an order that came more than ``minutes`` late, whichever arrives first.
+
+    Each pair comes once.  Rows may arrive up to ``delay`` after newer ones.
+    Orders and contacts too old to find a partner leave the state, so it holds
+    about ``delay`` and ``hours`` of rows, however long the stream runs.
+    """
+    seconds = F.col("timings.actual_delivery_time") - F.col("timings.promised_delivery_time")
+    late = (logistics_orders.select(F.col("entity.id").alias("global_entity_id"), F.col("platform_order_code").alias("order_code"),
+                                    F.col("created_at").alias("order_created_at"), seconds.alias("seconds_late"))
+            .where(F.col("seconds_late") > F.lit(60 * minutes)).withWatermark("order_created_at", delay).dropDuplicates())
+    asked = (customer_contacts(contacts).where(F.col("order_id").isNotNull())
+             .select("contact_id", F.col("global_entity_id").alias("market"), "order_id", F.col("creation_timestamp").alias("contacted_at"), "contact_reason_l3")
+             .withWatermark("contacted_at", delay).dropDuplicates(["contact_id", "contacted_at"]))
+    soon = F.col("contacted_at").between(F.col("order_created_at"), F.col("order_created_at") + F.expr(f"interval {hours} hours"))
+    return (late.join(asked, (F.col("global_entity_id") == F.col("market")) & (F.col("order_code") == F.col("order_id")) & soon)
+            .select("global_entity_id", "order_code", "order_created_at", "seconds_late", "contact_id", "contacted_at", "contact_reason_l3"))
+
+
 def contact_latency_feed(contacts: DataFrame, order_facts: DataFrame,
                          entity: str = params.HOME) -> DataFrame:
     """Running delivery-to-contact histogram of a market's customer contacts.
@@ -118,6 +138,14 @@ def run_late_leg_alerts(spark: SparkSession, root: str, location: str, minutes:
     return read_append(spark, _sink(location), feed.schema)
 
 
+def run_late_contact_alerts(spark: SparkSession, root: str, location: str, minutes: float = 40, hours: int = 24,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    orders, contacts = (read_stream(spark, root, name, SCHEMAS[name], max_files_per_trigger) for name in ("logistics_orders", "contacts"))
+    feed = late_contact_alerts_feed(orders, contacts, minutes, hours)
+    run_append(feed, _sink(location), _checkpoint(location))
+    return read_append(spark, _sink(location), feed.schema)
+
+
 def run_contact_latency(spark: SparkSession, root: str, location: str, entity: str = params.HOME,
                         max_files_per_trigger: int | None = None,
                         order_facts: DataFrame | None = None) -> DataFrame:

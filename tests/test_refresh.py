@@ -32,3 +32,4 @@ def test_refresh_clears_dates_without_rows(spark, sf001):
     left = Tables(spark, sf001)["logistics_orders"].where(F.col("created_date") != F.lit(emptied))
     after = spark_rows(refresh_seamless_delivery(Tables(spark, sf001, frames={"logistics_orders": left}), target))
     assert after == [r for r in before if r[-1] != emptied]
+    assert spark.read.parquet(target).count() == len(after)
