@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cxlens.llm.components import connected_components, in_blocks, unite
 from cxlens.llm.lines import row_key
-from cxlens.llm.word_runs import key_filter, maybe_in, remove_runs, repeated_runs
+from cxlens.llm.word_runs import WindowHasher, key_filter, maybe_in, remove_runs, repeated_runs
 from cxlens.session import checkpoint_root, state_folder
 
 
@@ -53,13 +53,9 @@ def passage_key(words: list[bytes]) -> int:
     return xxhash.xxh64_intdigest(b" ".join(words))
 
 
-def shingled(words: list[bytes], shingle_words: int) -> np.ndarray:
+def shingled(hasher: WindowHasher, words: list[bytes], shingle_words: int) -> np.ndarray:
     """The set of 32-bit hashes of a passage's shingles."""
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = [0, *(ends[:-1] + 1).tolist()]
-    hashes = [xxhash.xxh32_intdigest(joined[a:b]) for a, b in zip(starts, ends[shingle_words - 1:].tolist())]
-    return np.unique(np.array(hashes, dtype=np.uint32))
+    return np.unique((hasher.hashes(hasher.sums(words), shingle_words) >> np.uint64(32)).astype(np.uint32))
 
 
 class BandedMinHash:
@@ -107,12 +103,12 @@ def _passages(docs: DataFrame, shingle_words: int, least_words: int, bands: int,
     """Every passage: its place, a key of its words and band keys."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minhash = BandedMinHash(bands, rows)
+        minhash, hasher = BandedMinHash(bands, rows), WindowHasher()
         for batch in batches:
             found = []
             for doc_id, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 for start, stop, words in long_passages(text.as_py() or "", max(least_words, shingle_words)):
-                    found.append((doc_id, row, start, stop, passage_key(words), minhash.keys(shingled(words, shingle_words))))
+                    found.append((doc_id, row, start, stop, passage_key(words), minhash.keys(shingled(hasher, words, shingle_words))))
             for k in range(0, len(found), 10_000):
                 ids, keys, starts, stops, passages, banded = zip(*found[k:k + 10_000])
                 yield pa.RecordBatch.from_arrays(
@@ -129,13 +125,14 @@ def _shingle_sets(docs: DataFrame, needed: DataFrame, shingle_words: int, least_
     wanted = key_filter(needed.select(F.col("passage").alias("key")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WindowHasher()
         for batch in batches:
             found = {}
             for text in batch.column(0):
                 passages = [words for _, _, words in long_passages(text.as_py() or "", max(least_words, shingle_words))]
                 keys = np.array([passage_key(words) for words in passages], dtype=np.uint64)
                 for k in np.flatnonzero(maybe_in(wanted.value, keys)).tolist():
-                    found[keys[k]] = shingled(passages[k], shingle_words).view(np.int32)
+                    found[keys[k]] = shingled(hasher, passages[k], shingle_words).view(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(np.array([*found], dtype=np.uint64).view(np.int64)),
                                               pa.array([*found.values()], pa.list_(pa.int32()))], ["passage", "hashes"])
 

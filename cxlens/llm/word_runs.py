@@ -34,7 +34,9 @@ class WindowHasher:
 
     def read(self, text: str) -> np.ndarray:
         """Sums of the word hashes, A-Z in lower case, each times a power of its place."""
-        words = text.encode().lower().split()
+        return self.sums(text.encode().lower().split())
+
+    def sums(self, words: list[bytes]) -> np.ndarray:
         if len(self.numbers) > 500_000:
             self.numbers.clear()
         for word in set(words).difference(self.numbers):
@@ -145,7 +147,7 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
                     found, held = [], 0
 
     windows = docs.select(docs["doc_id"].cast("long"), row_key(docs), docs["text"]).mapInArrow(
-        find, "window long, doc_id long, row long, start int, stop int")  # found twice: keeping them takes more disk than the texts
+        find, "window long, doc_id long, row long, start int, stop int").checkpoint()
     place = F.struct("doc_id", "row", "start")
     first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n"))
