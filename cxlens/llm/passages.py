@@ -219,7 +219,6 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 45, shingle_words
     near = grouped.join(first, "alike").filter("place > first").select("place.row", "place.start", "stop")
     folder = state_folder(docs.sparkSession, "passages", uuid.uuid4().hex)
     before = "_".join(["removed", *docs.columns])  # a name that no column has
-    remove_runs(docs, near).withColumnRenamed("n_removed_lines", before).write.parquet(folder)
-    left = docs.sparkSession.read.parquet(folder)
+    left = remove_runs(docs, near, folder).withColumnRenamed("n_removed_lines", before)
     done = remove_runs(left, repeated_runs(left, least_words))
     return done.withColumn("n_removed_lines", F.col("n_removed_lines") + F.col(f"`{before}`")).drop(before)

@@ -181,10 +181,12 @@ def without_words(text: str, starts: np.ndarray, stops: np.ndarray) -> tuple[str
     return b"\n".join(kept).decode(), changed
 
 
-def remove_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+def remove_runs(docs: DataFrame, runs: DataFrame, folder: str | None = None) -> DataFrame:
     """The rows of ``docs`` without the words of ``runs`` (row, start, stop).
 
-    n_removed_lines counts the lines that went or lost words.  Other texts stay as they are.
+    n_removed_lines counts the lines that went or lost words.  Other texts stay
+    as they are, and but for a few they are not shuffled: a bit map tells which
+    rows have runs.  Only the rows that may change are written to ``folder``, if given.
     """
 
     @F.pandas_udf("text string, changed int")
@@ -192,9 +194,20 @@ def remove_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
         return pd.DataFrame([(None, 0) if own is None else without_words(text, own >> 32, own & 0xFFFFFFFF)
                              for text, own in zip(texts, runs)], columns=["text", "changed"])
 
-    marked = runs.groupBy("row").agg(F.collect_set(F.expr("shiftleft(bigint(start), 32) | stop")).alias("runs"))
-    joined = docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc")).join(marked, "row", "left")
+    @F.pandas_udf("boolean")
+    def may_change(rows: pd.Series) -> pd.Series:
+        return pd.Series(maybe_in(found.value, rows.to_numpy().view(np.uint64)))
+
+    marked = (runs.groupBy("row").agg(F.collect_set(F.expr("shiftleft(bigint(start), 32) | stop")).alias("runs"))
+              .checkpoint())
+    found = key_filter(marked.select(F.col("row").alias("key")))
+    keyed = docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc"))
+    joined = keyed.filter(may_change("row")).join(marked, "row", "left")
     done = joined.select("doc", "runs", cut(F.when(F.col("runs").isNotNull(), F.col("doc.text")), "runs").alias("cut"))
     text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(F.col("cut.text")).alias("text")
-    columns = [text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_removed_lines"]
-    return done.select(*columns, F.col("cut.changed").alias("n_removed_lines"))
+    own = [c for c in docs.columns if c != "n_removed_lines"]
+    done = done.select(*[text if c == "text" else F.col("doc")[c].alias(c) for c in own], F.col("cut.changed").alias("n_removed_lines"))
+    if folder:
+        done.write.parquet(folder)
+        done = docs.sparkSession.read.parquet(folder)
+    return keyed.filter(~may_change("row")).select(*[F.col("doc")[c].alias(c) for c in own], F.lit(0).alias("n_removed_lines")).union(done)
