@@ -21,60 +21,63 @@ from pyspark.sql import functions as F
 
 from cxlens.llm.components import connected_components, in_blocks, unite
 from cxlens.llm.lines import row_key
-from cxlens.llm.word_runs import WindowHasher, key_filter, maybe_in, remove_runs, repeated_runs
+from cxlens.llm.word_runs import HashedWords, hashed_words, key_filter, maybe_in, remove_runs, repeated_runs
 from cxlens.session import checkpoint_root, state_folder
 
 
-def long_passages(text: str, least_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Places of the first word and after the last, and words, A-Z in lower case, of every passage of enough words.
+def long_passages(words: HashedWords, least_words: int) -> np.ndarray:
+    """Numbers of the first word and after the last of every passage of enough words.
 
     A long line is a passage by itself.  Shorter lines gather until they have
-    enough words; a long or blank line ends the run, so that a passage is cut
-    the same way wherever it stands between such lines.
+    enough words; a long or blank line or the end of a text ends the run, so that
+    a passage is cut the same way wherever it stands between such lines.
     """
-    held: list[bytes] = []
-    end = 0
-    for line in text.encode().lower().split(b"\n"):
-        words = line.split()
-        end += len(words)
-        if not words or len(words) >= least_words:
-            held = []
-            if words:
-                yield end - len(words), end, words
-            continue
-        held = held + words
-        if len(held) >= least_words:
-            yield end - len(held), end, held
-            held = []
-
-
-def passage_key(words: list[bytes]) -> int:
+    found = []
+    start = before = 0
+    ends = np.sort(np.concatenate([words.lines, words.bounds]))  # a text's end also stands for a blank line
+    for end in ends.tolist():
+        if end == before:
+            start = end
+        elif end - before >= least_words:
+            found.append((before, end))
+            start = end
+        elif end - start >= least_words:
+            found.append((start, end))
+            start = end
+        before = end
+    return np.array(found, dtype=np.int64).reshape(-1, 2)
+
+
+def passage_keys(words: HashedWords, places: np.ndarray) -> np.ndarray:
     """Tells passages apart by their words."""
-    return xxhash.xxh64_intdigest(b" ".join(words))
+    return np.array([xxhash.xxh64_intdigest(words.numbers[start:stop]) for start, stop in places.tolist()], dtype=np.uint64)
 
 
-def shingled(hasher: WindowHasher, words: list[bytes], shingle_words: int) -> np.ndarray:
-    """The set of 32-bit hashes of a passage's shingles."""
-    return np.unique((hasher.hashes(hasher.sums(words), shingle_words) >> np.uint64(32)).astype(np.uint32))
+def shingles(words: HashedWords, shingle_words: int) -> np.ndarray:
+    """A 32-bit hash of the shingle that starts at each word."""
+    return (words.runs(shingle_words) >> np.uint64(32)).astype(np.uint32)
 
 
 class BandedMinHash:
     """Band keys of sets: sets of Jaccard similarity s share one with chance 1 - (1 - s^rows)^bands."""
 
     def __init__(self, bands: int, rows: int):
-        numbers = np.random.default_rng(11).integers(1, 1 << 63, size=(2, bands * rows), dtype=np.uint64)
-        self.factors, self.terms, self.shape = numbers[0][:, None] | np.uint64(1), numbers[1][:, None], (bands, rows)
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        hashes = hashes.astype(np.uint64)
-        least = np.full(len(self.factors), ~np.uint64(0))
-        for k in range(0, len(hashes), 4096):
-            mixed = hashes[None, k:k + 4096] * self.factors + self.terms
-            least = np.minimum(least, (mixed ^ (mixed >> np.uint64(32))).min(axis=1))
-        keys = np.arange(self.shape[0], dtype=np.uint64)
-        for column in least.reshape(self.shape).T:
-            keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(29)
+        self.factors, self.terms = np.random.default_rng(11).integers(1, 1 << 32, size=(2, bands, rows), dtype=np.uint32)
+        self.factors |= np.uint32(1)
+
+    def keys(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A row of keys for each set; sets are stretches of ``hashes`` that follow each other."""
+        cuts = np.stack([starts, stops], axis=1).ravel()
+        mixed = np.empty(len(hashes) + 1, dtype=np.uint32)  # one more, as a cut may lie at the end
+        keys = np.empty((len(starts), len(self.factors)), dtype=np.uint64)
+        for band, (factors, terms) in enumerate(zip(self.factors, self.terms)):
+            key = np.full(len(starts), band, dtype=np.uint64)
+            for factor, term in zip(factors, terms):
+                np.multiply(hashes, factor, out=mixed[:-1])
+                mixed[:-1] += term
+                key = (key ^ np.minimum.reduceat(mixed, cuts)[::2]) * np.uint64(0x9E3779B97F4A7C15)
+                key ^= key >> np.uint64(29)
+            keys[:, band] = key
         return keys.view(np.int64)
 
 
@@ -103,18 +106,21 @@ def _passages(docs: DataFrame, shingle_words: int, least_words: int, bands: int,
     """Every passage: its place, a key of its words and band keys."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minhash, hasher = BandedMinHash(bands, rows), WindowHasher()
+        minhash = BandedMinHash(bands, rows)
         for batch in batches:
-            found = []
-            for doc_id, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                for start, stop, words in long_passages(text.as_py() or "", max(least_words, shingle_words)):
-                    found.append((doc_id, row, start, stop, passage_key(words), minhash.keys(shingled(hasher, words, shingle_words))))
-            for k in range(0, len(found), 10_000):
-                ids, keys, starts, stops, passages, banded = zip(*found[k:k + 10_000])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
-                     pa.array(np.array(passages, dtype=np.uint64).view(np.int64)), pa.array(banded, pa.list_(pa.int64()))],
-                    ["doc_id", "row", "start", "stop", "passage", "bands"])
+            for first, words in hashed_words(batch.column(2)):
+                places = long_passages(words, max(least_words, shingle_words))
+                if len(places):
+                    starts, stops = places.T
+                    own = words.texts_of(starts)
+                    texts, before = pa.array(first + own), words.bounds[own]
+                    banded = minhash.keys(shingles(words, shingle_words), starts, stops - shingle_words + 1)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(texts), batch.column(1).take(texts),
+                         pa.array((starts - before).astype(np.int32)), pa.array((stops - before).astype(np.int32)),
+                         pa.array(passage_keys(words, places).view(np.int64)),
+                         pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32) * bands, banded.ravel())],
+                        ["doc_id", "row", "start", "stop", "passage", "bands"])
 
     return docs.select(docs["doc_id"].cast("long"), row_key(docs), docs["text"]).mapInArrow(
         find, "doc_id long, row long, start int, stop int, passage long, bands array<long>")
@@ -125,14 +131,15 @@ def _shingle_sets(docs: DataFrame, needed: DataFrame, shingle_words: int, least_
     wanted = key_filter(needed.select(F.col("passage").alias("key")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WindowHasher()
         for batch in batches:
             found = {}
-            for text in batch.column(0):
-                passages = [words for _, _, words in long_passages(text.as_py() or "", max(least_words, shingle_words))]
-                keys = np.array([passage_key(words) for words in passages], dtype=np.uint64)
+            for _, words in hashed_words(batch.column(0)):
+                places = long_passages(words, max(least_words, shingle_words))
+                keys = passage_keys(words, places)
+                hashes = shingles(words, shingle_words)
                 for k in np.flatnonzero(maybe_in(wanted.value, keys)).tolist():
-                    found[keys[k]] = shingled(hasher, passages[k], shingle_words).view(np.int32)
+                    if keys[k] not in found:
+                        found[keys[k]] = np.unique(hashes[places[k, 0]:places[k, 1] - shingle_words + 1]).view(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(np.array([*found], dtype=np.uint64).view(np.int64)),
                                               pa.array([*found.values()], pa.list_(pa.int32()))], ["passage", "hashes"])
 

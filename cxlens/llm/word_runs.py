@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,36 +22,93 @@ from pyspark.sql import functions as F
 from cxlens.llm.lines import row_key
 
 FACTOR = 0x9E3779B97F4A7C15
+BLOCK_BYTES = 1 << 18
 WORD = re.compile(rb"\S+")
+IN_WORD = np.array([not bytes([k]).isspace() for k in range(256)])
+LETTERS = np.random.default_rng(7).integers(1, 1 << 63, size=256, dtype=np.uint64)[[ord(chr(k).lower()) if k < 128 else k for k in range(256)]]
 
 
-class WindowHasher:
-    """Hashes of all runs of a number of words, from sums over the text so far."""
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> np.ndarray:
+    """The first powers of FACTOR and, in a second row, of its inverse."""
+    steps = np.full((2, 1 << bits), [[FACTOR], [pow(FACTOR, -1, 1 << 64)]], dtype=np.uint64)
+    steps[:, 0] = 1
+    return np.cumprod(steps, axis=1, out=steps)
 
-    def __init__(self):
-        self.numbers: dict[bytes, int] = {}
-        self.powers = self.inverses = np.ones(1, dtype=np.uint64)
 
-    def read(self, text: str) -> np.ndarray:
-        """Sums of the word hashes, A-Z in lower case, each times a power of its place."""
-        return self.sums(text.encode().lower().split())
+def _powers_for(count: int) -> np.ndarray:
+    return _powers(max(BLOCK_BYTES.bit_length(), count.bit_length()))
 
-    def sums(self, words: list[bytes]) -> np.ndarray:
-        if len(self.numbers) > 500_000:
-            self.numbers.clear()
-        for word in set(words).difference(self.numbers):
-            self.numbers[word] = xxhash.xxh64_intdigest(word)
-        if len(words) >= len(self.powers):
-            grown = np.full(2 * len(words) + 1, FACTOR, dtype=np.uint64), np.full(2 * len(words) + 1, pow(FACTOR, -1, 1 << 64), dtype=np.uint64)
-            grown[0][0] = grown[1][0] = 1
-            self.powers, self.inverses = map(np.cumprod, grown)
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), dtype=np.uint64, count=len(words))
-        return np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(numbers * self.powers[:len(words)])])
 
-    def hashes(self, sums: np.ndarray, width: int) -> np.ndarray:
-        """One hash for each run of ``width`` words."""
-        mixed = (sums[width:] - sums[:-width]) * self.inverses[:len(sums) - width]
-        return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(FACTOR)
+def _sums(numbers: np.ndarray) -> np.ndarray:
+    """Sums of the numbers so far, each times a power of its place."""
+    sums = np.zeros(len(numbers) + 1, dtype=np.uint64)
+    np.cumsum(numbers * _powers_for(len(numbers))[0, :len(numbers)], out=sums[1:])
+    return sums
+
+
+def _mixed(sums: np.ndarray) -> np.ndarray:
+    return (sums ^ (sums >> np.uint64(32))) * np.uint64(FACTOR)
+
+
+class HashedWords:
+    """Hashes of the words, A-Z in lower case, of some texts, and of all runs of a number of words.
+
+    ``letters`` holds the UTF-8 bytes of all texts, ``ends`` the place of the
+    first and after each.  Words count on from text to text: ``bounds`` are the
+    numbers of the first word of each text and after the last, ``lines`` those
+    after each line.  Differences of sums over the letters, or words, so far
+    give the hash of any run of them.
+    """
+
+    def __init__(self, letters: np.ndarray, ends: np.ndarray):
+        inside = IN_WORD[letters]
+        opens = inside.copy()
+        opens[1:] &= ~inside[:-1]
+        heads = ends[ends < len(letters)]
+        opens[heads] = inside[heads]
+        closes = inside.copy()
+        closes[:-1] &= opens[1:] | ~inside[1:]
+        starts, stops = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        self.numbers = np.empty(len(starts), dtype=np.uint64)
+        first = 0
+        while first < len(starts):  # once, but for a text larger than a block
+            origin = starts[first]
+            after = max(first + 1, int(np.searchsorted(stops, origin + BLOCK_BYTES, side="right")))
+            own, sums = slice(first, after), _sums(LETTERS[letters[origin:stops[after - 1]]])
+            begin = starts[own] - origin
+            self.numbers[own] = _mixed(_mixed((sums[stops[own] - origin] - sums[begin]) * _powers_for(len(sums))[1, begin]))
+            first = after
+        self.sums = _sums(self.numbers)
+        self.bounds = np.searchsorted(starts, ends)
+        self.lines = np.sort(np.searchsorted(starts, np.concatenate([np.flatnonzero(letters == ord("\n")), ends[1:]])))
+
+    def runs(self, width: int) -> np.ndarray:
+        """One hash for each run of ``width`` words, those that go on into the next text included."""
+        count = max(0, len(self.sums) - width)
+        return _mixed((self.sums[width:] - self.sums[:count]) * _powers_for(count)[1, :count])
+
+    def texts_of(self, words: np.ndarray) -> np.ndarray:
+        """The text that each of ``words`` is in."""
+        return np.searchsorted(self.bounds, words, side="right") - 1
+
+    def whole(self, width: int) -> np.ndarray:
+        """The first words of all runs of ``width`` words within one text."""
+        room = np.maximum(0, np.diff(self.bounds) - width + 1)
+        return np.arange(room.sum()) + np.repeat(self.bounds[:-1] - np.cumsum(room) + room, room)
+
+
+def hashed_words(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, HashedWords]]:
+    """The words of all texts (null: none), by blocks of whole texts, each with the number of its first text."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, ends, letters = texts.buffers()
+    ends = np.frombuffer(ends, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, dtype=np.int64)
+    letters = np.frombuffer(letters or b"", dtype=np.uint8)
+    first = 0
+    while first < len(texts):
+        after = max(first + 1, int(np.searchsorted(ends, ends[first] + block_bytes, side="right")) - 1)
+        yield first, HashedWords(letters[ends[first]:ends[after]], ends[first:after + 1] - ends[first])
+        first = after
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,27 +141,25 @@ def maybe_in(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (found[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _anchors(hasher: WindowHasher, sums: np.ndarray, least_words: int) -> np.ndarray:
+def _anchors(words: HashedWords, least_words: int) -> np.ndarray:
     """The anchor of every window."""
     width = -(-least_words // 3)
-    return sliding_least(hasher.hashes(sums, width), least_words - width + 1)
+    return sliding_least(words.runs(width), least_words - width + 1)
 
 
 def _recurring_anchors(docs: DataFrame, least_words: int) -> DataFrame:
     """Anchors (key) that windows apart from each other share."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WindowHasher()
         for batch in batches:
-            found = [np.zeros(0, dtype=np.uint64)]
-            for text in batch.column(0):
-                sums = hasher.read(text.as_py() or "")
-                if len(sums) > least_words:
-                    anchors = _anchors(hasher, sums, least_words)
-                    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+            for _, words in hashed_words(batch.column(0)):
+                at = words.whole(least_words)
+                if len(at):
+                    anchors = _anchors(words, least_words)[at]
+                    starts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (at[1:] != at[:-1] + 1)]))
                     lengths = np.diff(starts, append=len(anchors))
-                    found.append(np.repeat(anchors[starts], 1 + (lengths >= least_words)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
+                    found = np.repeat(anchors[starts], 1 + (lengths >= least_words))
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["key"])
 
     return docs.select("text").mapInArrow(find, "key long").groupBy("key").count().filter("count > 1").select("key")
 
@@ -129,22 +184,19 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
     recurring = key_filter(_recurring_anchors(docs, least_words).checkpoint())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WindowHasher()
         for batch in batches:
-            found, held = [], 0
-            for k, text in enumerate(batch.column(2)):
-                sums = hasher.read(text.as_py() or "")
-                if len(sums) > least_words:
-                    at = np.flatnonzero(maybe_in(recurring.value, _anchors(hasher, sums, least_words)))
-                    if len(at):
-                        found.append((np.full(len(at), k), *_apart(hasher.hashes(sums, least_words)[at], at, least_words)))
-                        held += len(at)
-                if found and (held > 500_000 or k == batch.num_rows - 1):
-                    owners, windows, starts, stops = map(np.concatenate, zip(*[(own[:len(w)], w, a, b) for own, w, a, b in found]))
+            for first, words in hashed_words(batch.column(2)):
+                at = words.whole(least_words)
+                if len(at):
+                    at = at[maybe_in(recurring.value, _anchors(words, least_words)[at])]
+                if len(at):
+                    windows, starts, stops = _apart(words.runs(least_words)[at], at, least_words)
+                    own = words.texts_of(starts)
+                    places, before = pa.array(first + own), words.bounds[own]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(windows.view(np.int64)), batch.column(0).take(pa.array(owners)), batch.column(1).take(pa.array(owners)),
-                         pa.array(starts.astype(np.int32)), pa.array(stops.astype(np.int32))], ["window", "doc_id", "row", "start", "stop"])
-                    found, held = [], 0
+                        [pa.array(windows.view(np.int64)), batch.column(0).take(places), batch.column(1).take(places),
+                         pa.array((starts - before).astype(np.int32)), pa.array((stops - before).astype(np.int32))],
+                        ["window", "doc_id", "row", "start", "stop"])
 
     windows = docs.select(docs["doc_id"].cast("long"), row_key(docs), docs["text"]).mapInArrow(
         find, "window long, doc_id long, row long, start int, stop int").checkpoint()

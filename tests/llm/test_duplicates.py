@@ -2,15 +2,18 @@
 
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from cxlens.llm.components import connected_components
 from cxlens.llm.lines import drop_repeated_lines
-from cxlens.llm.passages import drop_repeated_passages
+from cxlens.llm.passages import BandedMinHash, drop_repeated_passages, long_passages, shingles
 from cxlens.llm.simhash import keep_one_of_each_group, simhash_groups
 from cxlens.llm.vectors import near_vectors
+from cxlens.llm.word_runs import hashed_words
 from tests.llm.conftest import prose
 
 
@@ -85,6 +88,65 @@ def test_passages_of_short_paragraphs_go(spark):
     assert got == {0: (0, texts[0]), 1: (3, "another\n\n\nown end")}
 
 
+def plain_passages(text, least_words):
+    """Long lines, and runs of short lines up to a long or blank one, by the numbers of their words."""
+    held = end = 0
+    for line in text.split("\n"):
+        n = len(line.encode().split())
+        end += n
+        held = held + n if 0 < n < least_words else n
+        if held >= least_words:
+            yield end - held, end
+            held = 0
+
+
+def test_words_and_passages_of_blocks_equal_those_of_single_texts():
+    texts = [None, "", "one", "two\n", "\nTHREE Über\x0bfour\n\n", prose(1, 7) + "\n" + prose(2, 3), "", "a b c d e\nf g\nh i j", "x\ny\n\nz\nx\ny z", "\n"]
+    for block_bytes in (1, 40, 1 << 18):
+        numbers, places, n_texts = [], [], 0
+        for first, words in hashed_words(pa.array(["sliced off", *texts])[1:], block_bytes):
+            assert first == n_texts
+            n_texts += len(words.bounds) - 1
+            numbers += words.numbers.tolist()
+            found = long_passages(words, 4)
+            own = words.texts_of(found[:, 0])
+            places += zip((first + own).tolist(), *(found - words.bounds[own][:, None]).T.tolist())
+        plain = [w for t in texts for w in (t or "").encode().lower().split()]
+        assert n_texts == len(texts) and len(numbers) == len(plain)
+        assert len(set(zip(plain, numbers))) == len(set(plain)) == len(set(numbers))
+        assert places == [(k, *place) for k, t in enumerate(texts) for place in plain_passages(t or "", 4)]
+
+
+def test_words_of_a_text_larger_than_a_block_are_hashed_alike():
+    text = f"{prose(1, 60_000)} {'a' * 300_000} {prose(2, 9)}"
+    (_, words), = hashed_words(pa.array([text]))
+    plain = text.encode().lower().split()
+    assert len(words.numbers) == len(plain)
+    assert len(set(zip(plain, words.numbers.tolist()))) == len(set(plain)) == len(set(words.numbers.tolist()))
+
+
+def test_signatures_of_passages_take_little_more_time_than_splitting_words():
+    draw = random.Random(5)
+    vocabulary = [f"{draw.choice('abcdefgh')}{draw.randrange(10**6)}" for _ in range(200_000)]
+    texts = ["\n".join(" ".join(draw.choices(vocabulary, k=80)) for _ in range(4)) for _ in range(2000)]
+
+    def split():
+        return sum(len(text.encode().lower().split()) for text in texts)
+
+    def sign():
+        minhash = BandedMinHash(10, 3)
+        for _, words in hashed_words(pa.array(texts)):
+            starts, stops = long_passages(words, 45).T
+            minhash.keys(shingles(words, 5), starts, stops - 4)
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    assert min(seconds(sign) for _ in range(3)) < 15 * min(seconds(split) for _ in range(3))
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
