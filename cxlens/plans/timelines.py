contact_order_attribution: shuffle orders once and only up to the last open contact

Symptom: The query wrote 124 MB and read 187 MB of shuffle for 0.04 GB of tables.
Evidence: The plan joined orders to profiles twice, because a not-null filter implied by the join by day, and separately built deduplication of contacts, kept the two uses of the events from sharing a shuffle.
Fix: Deal the events out by customer and day once for both uses, drop orders placed after the customer's last open contact, carry the last order only to days with contacts, and keep a contact's customer only if it names no order.
Effect: at 1 GB of input CPU 449 -> 351 s, shuffle 1.19 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1283 -> 1033 s, shuffle 6.90 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.75 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 437 -> 304 MB; with hot keys, at 1 GB of input CPU 434 -> 350 s, shuffle 1.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 117 MB.

@@ -37,29 +37,38 @@ def contact_order_attribution(t: Tables) -> DataFrame:
     ``source`` tells whether the order was given, is the last order, or is
     unknown (none).  The last order may be long ago, as hours_since_order tells.
     Contacts and orders meet by customer and day; each day's last order is
-    carried to the later days.
+    carried to the later days with contacts.  Orders after a customer's last
+    such contact are left out before they are dealt out by day.  A repeated
+    profile only repeats orders, which leaves the last one the same.
     """
-    contacts = t["contacts"].select("contact_id", "global_entity_id", "creation_timestamp", "order_id", "stakeholder_id").dropDuplicates(["contact_id"])
-    open_ = F.col("order_id").isNull() & F.col("stakeholder_id").isNotNull() & F.col("creation_timestamp").isNotNull()
-    asking = contacts.where(open_).withColumnRenamed("stakeholder_id", "customer_code")
+    whose = F.when(F.col("order_id").isNull(), F.col("stakeholder_id")).alias("customer_code")
+    arrived = t["contacts"].select("contact_id", "global_entity_id", "creation_timestamp", "order_id", whose)
+    # Not dropDuplicates: Spark plans each use of it anew, and then nothing built on it can share a shuffle.
+    contacts = arrived.groupBy("contact_id").agg(*[F.first(name).alias(name) for name in arrived.columns[1:]])
+    open_ = F.col("order_id").isNull() & F.col("customer_code").isNotNull() & F.col("creation_timestamp").isNotNull()
+    asked_at = _micros(utc_wall_clock(F.col("creation_timestamp")))
     customer = ["global_entity_id", "customer_code"]
+    asking = contacts.where(open_).select(*customer, asked_at.alias("at"), F.struct("contact_id", "creation_timestamp").alias("contact"))
     profiles = (t["customer_profiles"].select("global_entity_id", F.col("code").alias("customer_code"), F.col("uuid").alias("customer_uuid"))
-                .distinct().join(asking.select(*customer), customer, "left_semi"))
+                .join(arrived.where(open_).groupBy(*customer).agg(F.max(asked_at).alias("last_asked")), customer))
     orders = (t["platform_orders"].where(F.col("ordered_at_utc").isNotNull())
               .select("global_entity_id", "customer_uuid", _micros(F.col("ordered_at_utc")).alias("at"), "id", "code")
-              .join(profiles, ["global_entity_id", "customer_uuid"])
-              .select(*customer, "at", F.struct("at", "id", "code").alias("placed")))
-    events = (asking.select(*customer, _micros(utc_wall_clock(F.col("creation_timestamp"))).alias("at"), "contact_id", "creation_timestamp")
-              .unionByName(orders, allowMissingColumns=True).withColumn("day", _block("at", DAY)))
-    days = (events.groupBy(*customer, "day").agg(F.max("placed").alias("placed"))
-            .select(*customer, "day", F.max("placed").over(Window.partitionBy(*customer).orderBy("day").rowsBetween(*BEFORE)).alias("carried")))
+              .join(profiles, ["global_entity_id", "customer_uuid"]).where(F.col("at") <= F.col("last_asked"))
+              .select(*customer, "at", F.struct("id", "code").alias("order")))
+    # The day's filter is what the join by day implies.  Stated here, it holds for both uses of the events, so they share one shuffle.
+    events = (asking.unionByName(orders, allowMissingColumns=True).withColumn("day", _block("at", DAY))
+              .where(F.col("day").isNotNull()).repartition(*customer, "day"))
+    placed = F.when(F.col("order").isNotNull(), F.struct("at", "order"))
+    before = Window.partitionBy(*customer).orderBy("day").rowsBetween(*BEFORE)
+    days = (events.groupBy(*customer, "day").agg(F.max(placed).alias("placed"), F.count("contact").alias("asked"))
+            .select(*customer, "day", "asked", F.max("placed").over(before).alias("carried")).where(F.col("asked") > 0).drop("asked"))
     today = Window.partitionBy(*customer, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    found = (events.withColumn("placed", F.max("placed").over(today)).where(F.col("contact_id").isNotNull())
+    found = (events.withColumn("placed", F.max(placed).over(today)).where(F.col("contact.contact_id").isNotNull())
              .join(days, [*customer, "day"]).withColumn("placed", F.coalesce("placed", "carried")))
     source = lambda order, known: F.when(order.isNotNull(), F.lit(known)).otherwise(F.lit("none")).alias("source")
     named = contacts.where(~open_).select("contact_id", "global_entity_id", "creation_timestamp", F.col("order_id").alias("order_code"),
                                           source(F.col("order_id"), "given"), F.lit(None).cast("double").alias("hours_since_order"))
-    return named.union(found.select("contact_id", "global_entity_id", "creation_timestamp", "placed.code", source(F.col("placed"), "last order"),
+    return named.union(found.select("contact.contact_id", "global_entity_id", "contact.creation_timestamp", "placed.order.code", source(F.col("placed"), "last order"),
                                     (F.col("at") - F.col("placed.at")) / F.lit(float(HOUR))))
 
 

@@ -37,6 +37,29 @@ def test_a_contact_gets_the_last_order_at_or_before_it(spark):
     assert hours["k1"] == 0 and hours["k7"] == pytest.approx(960) and hours["k4"] is None
 
 
+def test_odd_profiles_orders_and_contacts_keep_their_attribution(spark):
+    """Two customers on one profile, a customer on two, repeated rows, and orders without id or code."""
+    orders = [(1, "M", "u1 first", "u1", NOON - 2 * DAY, None), (2, "M", "u2 later", "u2", NOON - DAY, None), (None, "M", None, "u3", NOON, None),
+              (4, "M", "no customer", None, NOON, None), (5, "M", "no time", "u1", None, None)]
+    profiles = [("both", "M", "u1"), ("both", "M", "u2"), ("shares", "M", "u1"), ("shares", "M", "u1"), ("bare", "M", "u3"), ("blank", "M", None)]
+    asked = [("k1", "M", None, "both", NOON), ("k2", "M", None, "shares", NOON), ("k3", "M", None, "bare", NOON), ("k4", "M", None, "blank", NOON),
+             ("k5", "M", None, "both", None), ("k6", "M", "given", None, None), ("k7", "M", None, "both", NOON - 2 * DAY), ("k8", None, None, "both", NOON)]
+    t = tables(spark, platform_orders=(ORDERS, orders), customer_profiles=("code string, global_entity_id string, uuid string", profiles),
+               contacts=(CONTACTS, [(k, m, order, "Rider", who, at, None) for k, m, order, who, at in asked * 2]))
+    got = sorted(tuple(r)[:1] + tuple(r)[2:] for r in timelines.contact_order_attribution(t).collect())
+    assert got == [("k1", NOON, "u2 later", "last order", 24), ("k2", NOON, "u1 first", "last order", 48), ("k3", NOON, None, "last order", 0),
+                   ("k4", NOON, None, "none", None), ("k5", None, None, "none", None), ("k6", None, "given", "given", None),
+                   ("k7", NOON - 2 * DAY, "u1 first", "last order", 0)]
+
+
+def test_attribution_shuffles_orders_and_events_once(spark, sf0001):
+    found = timelines.contact_order_attribution(Tables(spark, sf0001))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("platform_orders.parquet") == 1
+    assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in plan.splitlines()) == 1
+
+
 def test_touching_deliveries_do_not_overlap_and_quiet_hours_count(spark):
     leg = "rider_picked_up_at: timestamp, rider_dropped_off_at: timestamp"
     legs = [(NOON, NOON + HOUR / 2), (NOON + HOUR / 2, NOON + HOUR), (NOON + HOUR, NOON + 4 * HOUR), (NOON + 3.5 * HOUR, NOON + 3.75 * HOUR),
