linked_group_refunds: link accounts by phone in one step and shuffle orders twice, not three times

Symptom: The query wrote 90 MB and read 92 MB of shuffle for 0.04 GB of tables.
Evidence: Account linking repeated two joins over all profiles until nothing changed, though a profile with one phone number can't tie numbers together. Orders were shuffled once to group them by code and again to meet their refunds.
Fix: Give each phone number's smallest code to its profiles directly and pass labels on only where an account has several numbers. Join refunds first, then group by code only the refunded orders. Take each group's size from its first member's row.
Effect: at 1 GB of input CPU 560 -> 451 s, shuffle 0.77 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 289 -> 322 MB; at 6 GB of input CPU 1751 -> 1262 s, shuffle 5.23 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 545 -> 537 MB; with hot keys, at 1 GB of input CPU 576 -> 441 s, shuffle 0.74 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 256 -> 322 MB.

@@ -1,16 +1,16 @@
 """Linking customer profiles that share a phone number.
 
 Profiles and phone keys form a bipartite graph; linked-account groups are
-its connected components.  They are found by min-label propagation: every
-profile starts with its own code as label, each phone key takes the
-smallest label of its profiles, and each profile takes the smallest label
-of its keys, until no label changes.  Every step is a keyed join plus a
-partially aggregated ``min``, so a phone key shared by a third of all
-profiles (a placeholder number, say) is reduced on the map side, and the
-join that fans its label back out is split by adaptive skew handling.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the growing lineage and lets a lost executor resume from the last
-round instead of from the first.
+its connected components.  Each phone key takes the smallest code of its
+profiles as label, and each profile takes the label of its key.  The smallest
+code is a partially aggregated ``min``, so a phone key shared by a third of
+all profiles (a placeholder number, say) is reduced on the map side.
+
+Only nodes with several links can tie links together.  For these, and their
+links alone, the smallest label is passed on until no label changes.  Each
+round's labels are checkpointed to the shared checkpoint folder, which cuts
+the growing lineage and lets a lost executor resume from the last round
+instead of from the first.
 """
 
 from __future__ import annotations
@@ -33,20 +33,31 @@ def link_components(edges: DataFrame, node: str = "customer_code", link: str = "
 
     ``edges`` holds (global_entity_id, node, link) rows.  Returns one row per
     (global_entity_id, node) that has an edge, with ``group_id`` = the
-    smallest node of its component.  The number of rounds is bounded by the
-    component diameter; one shared key per node converges in two rounds.
+    smallest node of its component.
+    """
+    checkpoint_root(edges.sparkSession)
+    known = edges.select(*KEY, node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull())
+    nodes = known.groupBy(*KEY, node).agg(F.min(link).alias(link), F.max(link).alias("last_link")).checkpoint()
+    labels = nodes.groupBy(*KEY, link).agg(F.min(node).alias("group_id"))
+    several = nodes.where(F.col(link) < F.col("last_link"))
+    if not several.isEmpty():
+        bridges = known.join(several, [*KEY, node], "left_semi").distinct().checkpoint()
+        labels = labels.unionByName(_bridged_labels(bridges, labels, node, link)).groupBy(*KEY, link).agg(F.min("group_id").alias("group_id"))
+    return nodes.join(labels, [*KEY, link]).select(*KEY, node, "group_id").checkpoint()
+
+
+def _bridged_labels(bridges: DataFrame, labels: DataFrame, node: str, link: str) -> DataFrame:
+    """Smallest label that reaches each link of ``bridges``, the edges of nodes with several links.
+
+    The number of rounds is bounded by the diameter of the components that these edges form.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(*KEY, node, link).where(F.col(link).isNotNull()).distinct().checkpoint()
-    labels = e.select(*KEY, node).distinct().withColumn("group_id", F.col(node)).checkpoint()
+    smallest = F.min("group_id").alias("group_id")
+    labels = (bridges.join(labels, [*KEY, link], "left").groupBy(*KEY, link)
+              .agg(F.min(F.least(node, "group_id")).alias("group_id")).checkpoint())
     while True:
-        by_link = (e.join(labels, [*KEY, node])
-                   .groupBy(*KEY, link).agg(F.min("group_id").alias("group_id")))
-        new = (e.join(by_link, [*KEY, link])
-               .groupBy(*KEY, node).agg(F.min("group_id").alias("group_id"))
-               .checkpoint())
-        changed = (new.alias("n").join(labels.alias("o"), [*KEY, node])
+        by_node = bridges.join(labels, [*KEY, link]).groupBy(*KEY, node).agg(smallest)
+        new = bridges.join(by_node, [*KEY, node]).groupBy(*KEY, link).agg(smallest).checkpoint()
+        changed = (new.alias("n").join(labels.alias("o"), [*KEY, link])
                    .where(F.col("n.group_id") < F.col("o.group_id"))
                    .limit(1).count())
         labels = new
@@ -60,8 +71,7 @@ def linked_account_groups(customer_profiles: DataFrame) -> DataFrame:
     Profiles without a phone number form a group of their own.
     """
     profiles = (customer_profiles
-                .select(*KEY, F.col("code").alias("customer_code"), phone_key().alias("phone_key"))
-                .distinct())
+                .select(*KEY, F.col("code").alias("customer_code"), phone_key().alias("phone_key")))
     groups = link_components(profiles)
     nodes = profiles.select(*KEY, "customer_code").distinct()
     labelled = (nodes.join(groups, [*KEY, "customer_code"], "left")

@@ -82,9 +82,9 @@ def linked_group_refunds(t: Tables) -> DataFrame:
     """Orders and refunds of each group of accounts that share a phone number, per market.
 
     Accounts that stand alone are groups of one.  Refunds are summed per order
-    code before they meet the groups, and each group's orders are reduced to
-    order codes, so every refund counts once however many members share a
-    profile.
+    code before they meet the groups, and each group's refunded orders are
+    reduced to order codes, so every refund counts once however many members
+    share a profile.  Orders without a refund are only counted.
     """
     market = "global_entity_id"
     accounts = linked_account_groups(t["customer_profiles"]).checkpoint()
@@ -93,11 +93,14 @@ def linked_group_refunds(t: Tables) -> DataFrame:
     refunds = (t["refund_events"].where(F.col("refund_value_local") > 0).groupBy(*ORDER)
                .agg(money_sum("refund_value_local").alias("refund_value")))
     orders = (t["platform_orders"].select(market, "customer_uuid", F.col("code").alias("order_code"))
-              .join(members, [market, "customer_uuid"]).groupBy(*ORDER, "group_id").agg(F.count("*").alias("n"))
-              .join(refunds, ORDER, "left").groupBy(market, "group_id")
+              .join(members, [market, "customer_uuid"]).join(refunds, ORDER, "left")
+              .groupBy(market, "group_id", F.when(F.col("refund_value").isNotNull(), F.col("order_code")).alias("refunded_code"))
+              .agg(F.count("*").alias("n"), F.max("refund_value").alias("refund_value"))
+              .groupBy(market, "group_id")
               .agg(F.sum("n").alias("orders"), F.sum(F.when(F.col("refund_value").isNotNull(), F.col("n"))).alias("refunded_orders"),
                    money_sum("refund_value").alias("refund_value")))
     known = lambda name, none: F.coalesce(name, F.lit(none)).alias(name)
-    return (accounts.select(market, "group_id", "group_size").distinct().join(orders, [market, "group_id"], "left")
+    groups = accounts.where(F.col("customer_code") == F.col("group_id"))  # a group's id is the code of one member
+    return (groups.join(orders, [market, "group_id"], "left")
             .select(market, "group_id", "group_size", known("orders", 0), known("refunded_orders", 0), known("refund_value", 0.0),
                     safe_ratio(F.coalesce("refunded_orders", F.lit(0)), F.col("orders")).alias("refund_rate")))

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import Row
 
+from cxlens.operators import linking
 from cxlens.operators.linking import link_components, linked_account_groups
 
 
@@ -56,6 +57,22 @@ def test_chains_close_transitively(spark):
     assert got[("E3", "n12")] == "n0"
 
 
+def test_labels_are_passed_on_only_where_a_node_has_several_links(spark, monkeypatch):
+    passed_on = []
+    bridged = linking._bridged_labels
+    monkeypatch.setattr(linking, "_bridged_labels", lambda bridges, *rest: passed_on.append(bridges.count()) or bridged(bridges, *rest))
+
+    def groups(*edges):
+        df = spark.createDataFrame(edges, "global_entity_id string, customer_code string, phone_key string")
+        return sorted(map(tuple, link_components(df).collect()), key=str)
+
+    single = [("E", "b", "k"), ("E", "a", "k"), ("E", "a", "k"), ("E", "c", "m"), ("E", "d", None), ("E", None, "k"), (None, "a", "k"), ("F", "b", "k")]
+    assert groups(*single) == [("E", "a", "a"), ("E", "b", "a"), ("E", "c", "c"), ("F", "b", "b")]
+    assert passed_on == []
+    assert groups(*single, ("E", "z", "k"), ("E", "z", "m")) == [("E", "a", "a"), ("E", "b", "a"), ("E", "c", "a"), ("E", "z", "a"), ("F", "b", "b")]
+    assert passed_on == [2]
+
+
 def test_profiles_link_by_normalised_phone(spark):
     # Made-up phone numbers for the test.
     rows = [
